@@ -135,20 +135,17 @@ def resource_rank(resources: DataFrame) -> DataFrame:
         F.col("total_deliveries").desc(), F.col("on_time_percentage").desc_nulls_last()
     ).rowsBetween(Window.unboundedPreceding, -1)
     ranked = values.select(
-        "resource_type", "total_deliveries", F.col("on_time_percentage").alias("_pct"),
+        F.col("resource_type").alias("_rt"), F.col("total_deliveries").alias("_td"), F.col("on_time_percentage").alias("_pct"),
         (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("performance_rank"),
     )
     joined = resources.join(
         ranked,
-        (resources["resource_type"] == ranked["resource_type"])
-        & (resources["total_deliveries"] == ranked["total_deliveries"])
-        & resources["on_time_percentage"].eqNullSafe(ranked["_pct"]),
+        (F.col("resource_type") == F.col("_rt"))
+        & (F.col("total_deliveries") == F.col("_td"))
+        & F.col("on_time_percentage").eqNullSafe(F.col("_pct")),
         "inner",
     )
-    return joined.select(
-        resources["resource_type"], "resource_key", resources["total_deliveries"], "on_time_percentage",
-        "performance_rank",
-    )
+    return joined.select("resource_type", "resource_key", "total_deliveries", "on_time_percentage", "performance_rank")
 
 
 def financial_growth(financial: DataFrame) -> DataFrame:
