@@ -84,7 +84,7 @@ class DailyLoad:
 
     def _increments(self, table: str, before: dt.date | None = None) -> DataFrame | None:
         path = f"{self.root}/{table}"
-        if not path_exists(self.spark, path):
+        if not any(n.startswith("load_date=") for n in list_children(self.spark, path)):
             return None
         df = self.spark.read.parquet(path)
         return df if before is None else df.where(F.col("load_date") < F.lit(before))
@@ -176,7 +176,7 @@ class DailyLoad:
         existing = self._increments("dim_date", before=day)
         inc = calendar.dim_date_increment(staged, existing).withColumn("load_date", F.lit(day))
         inc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(f"{self.root}/dim_date")
-        n = self.spark.read.parquet(f"{self.root}/dim_date").where(F.col("load_date") == F.lit(day)).count()
+        n = self._day_rows("dim_date", day)
         self._commit("dim_date", day, n)
         return n
 
@@ -205,15 +205,21 @@ class DailyLoad:
         latest_day = facts.build_latest(facts.resolve_keys(facts.staged_delivery_view(staged), dims))
         prev = self.latest_snapshot(f"{self.root}/fact_delivery_latest", before=day)
         facts.merge_latest(prev, latest_day).write.mode("overwrite").parquet(f"{self.root}/fact_delivery_latest/as_of={day}")
-        n = self.spark.read.parquet(f"{self.root}/fact_delivery").where(F.col("load_date") == F.lit(day)).count()
+        n = self._day_rows("fact_delivery", day)
         self._commit("fact_delivery", day, n)
         return n
 
+    def _day_rows(self, table: str, day: dt.date) -> int:
+        """Rows a day's increment stored (an empty increment writes no folder)."""
+        if not path_exists(self.spark, f"{self.root}/{table}/load_date={day}"):
+            return 0
+        return self.spark.read.parquet(f"{self.root}/{table}").where(F.col("load_date") == F.lit(day)).count()
+
     def fact(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/fact_delivery")
 
     def _marts(self, day: dt.date, run_ts: dt.datetime) -> dict[str, int]:
-        if not path_exists(self.spark, f"{self.root}/fact_delivery"):
+        if self._increments("fact_delivery") is None or self._increments("dim_date") is None:
             return {}
         fact = self.fact()
         dims = self.current_dims(day)
