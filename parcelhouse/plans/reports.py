@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.operators import facts, reports, views
+from parcelhouse.operators import approx, facts, models, reports, views
 from parcelhouse.plans.warehouse import warehouse
 from parcelhouse.schemas import DELIVERIES, PACKAGES
 
@@ -205,3 +205,38 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+# ------------------------------------------------------------ approximate
+
+def approx_daily_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return approx.approx_daily_distinct_counts(wh.fact(), wh.dim_date())
+
+
+def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return approx.approx_duration_quantiles(wh.fact(), wh.dimension("route"))
+
+
+def approx_top_customers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return approx.approx_top_customers(wh.fact(), wh.dimension("customer"), k)
+
+
+# ----------------------------------------------------------------- models
+
+def on_time_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time probability for every fact from a model fitted on earlier
+    deliveries; the model and its held-out metrics are stored beside the
+    warehouse."""
+    wh = warehouse(spark, source_dir)
+    scores, _ = models.on_time_risk(spark, wh.fact(), wh.dims(), f"{wh.root}/models/on_time_risk")
+    return scores
+
+
+def delivery_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted delivery duration at dispatch for every fact."""
+    wh = warehouse(spark, source_dir)
+    preds, _ = models.duration_model(spark, wh.fact(), wh.dims(), f"{wh.root}/models/delivery_duration")
+    return preds
