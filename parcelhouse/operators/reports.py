@@ -526,3 +526,29 @@ def unique_key_check(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFram
             )
         )
     return _union(parts)
+
+
+def load_summary(as_of: dt.date, raw: dict[str, DataFrame], staged: dict[str, DataFrame],
+                 dims: dict[str, DataFrame], fact: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows read, staged, opened, closed and rejected per entity on one run
+    date, plus a total row.  ``raw``/``staged`` are keyed by entity name and
+    carry ``extract_date``; ``dims`` by entity name too."""
+    day = F.lit(as_of).cast("date")
+    parts = []
+    for name in raw:
+        r = raw[name].where(F.col("extract_date") == day).agg(F.count(F.lit(1)).alias("raw_rows"))
+        s = staged[name].where(F.col("extract_date") == day).agg(F.count(F.lit(1)).alias("staged_rows"))
+        if name in dims:
+            v = dims[name].agg(
+                F.count_if(F.col("effective_date") == day).alias("new_versions"),
+                F.count_if(F.col("expiry_date") == day).alias("expired_versions"),
+            ).withColumn("rejected", F.lit(0))
+        else:
+            v = fact.agg(F.count_if(F.col("load_date") == day).alias("new_versions")).withColumn(
+                "expired_versions", F.lit(0)
+            ).crossJoin(rejected.where(F.col("extract_date") == day).agg(F.count(F.lit(1)).alias("rejected")))
+        parts.append(r.crossJoin(s).crossJoin(v).select(F.lit(name).alias("entity"), "*"))
+    rows = _union(parts)
+    counts = ["raw_rows", "staged_rows", "new_versions", "expired_versions", "rejected"]
+    total = rows.agg(*[F.sum(c).alias(c) for c in counts]).select(F.lit("total").alias("entity"), *counts)
+    return rows.unionByName(total).select(day.alias("as_of"), "entity", *[F.col(c).cast("long") for c in counts])

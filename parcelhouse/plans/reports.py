@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.operators import approx, facts, models, reports, views
 from parcelhouse.plans.warehouse import warehouse
-from parcelhouse.schemas import DELIVERIES, PACKAGES
+from parcelhouse.schemas import ALL_ENTITIES, DELIVERIES, PACKAGES
 
 
 # ------------------------------------------------------------------- fact
@@ -240,3 +240,13 @@ def delivery_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     preds, _ = models.duration_model(spark, wh.fact(), wh.dims(), f"{wh.root}/models/delivery_duration")
     return preds
+
+
+def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Layer counts for the newest extract date."""
+    wh = warehouse(spark, source_dir)
+    entities = ALL_ENTITIES
+    raw = {e.name: wh.extract(e) for e in entities}
+    staged = {e.name: wh.staged(e) for e in entities}
+    dims = {e.name: wh.dimension(e.dimension) for e in entities if e is not DELIVERIES}
+    return reports.load_summary(wh.as_of, raw, staged, dims, wh.fact(), wh.rejects())
