@@ -435,7 +435,7 @@ def customer_analytics_by_business_key(fact: DataFrame, dim_customer: DataFrame,
     )
 
 
-# ---------------------------------------------------------- table contracts
+# -------------------------------------------------------- table constraints
 
 # Columns the warehouse schema declares NOT NULL and the declared text
 # lengths (VARCHAR(n)), per table: (column, not_null, max_length).
