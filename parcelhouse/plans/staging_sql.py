@@ -58,7 +58,7 @@ def _cleaned(entity: Entity) -> str:
     return f"SELECT {', '.join(cols)}, extract_date FROM ({_source(entity)})"
 
 
-def staged_sql(entity: Entity) -> str:
+def staged_sql(entity: Entity, keep_date: bool = False) -> str:
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in entity.raw_columns)
     typed = []
     for c in entity.staged_columns:
@@ -76,7 +76,8 @@ def staged_sql(entity: Entity) -> str:
         f"ranked AS (SELECT *, row_number() OVER (PARTITION BY extract_date, {entity.key} ORDER BY {order}) AS rn "
         f"FROM cleaned WHERE {entity.key} IS NOT NULL) "
         f"SELECT {', '.join(typed)}, CAST(extract_date AS TIMESTAMP) AS load_timestamp, "
-        f"'HDFS-' || strftime(extract_date, '%Y-%m-%d') AS source_file FROM ranked WHERE rn = 1"
+        f"'HDFS-' || strftime(extract_date, '%Y-%m-%d') AS source_file"
+        f"{', extract_date' if keep_date else ''} FROM ranked WHERE rn = 1"
     )
 
 

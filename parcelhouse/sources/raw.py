@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 
 from parcelhouse.functions import day_ts
 from parcelhouse.schemas import Entity
-from parcelhouse.sources.storage import path_exists
+from parcelhouse.sources.storage import cluster_for_write, path_exists
 
 METADATA_COLUMNS = ("ingestion_timestamp", "ingestion_date", "source_system")
 
@@ -50,7 +50,7 @@ def land_raw(stamped: DataFrame, path: str) -> None:
     """Write stamped rows partitioned by ``ingestion_date``, replacing only
     the dates present in ``stamped``."""
     (
-        stamped.write.mode("overwrite")
+        cluster_for_write(stamped, ("ingestion_date",)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingestion_date")
         .parquet(path)

@@ -4,6 +4,7 @@ any Hadoop-compatible store (local, HDFS, object stores) behave alike."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -31,9 +32,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...], files_per_value: int = 4) -> DataFrame:
+    """Shuffle rows so each partition value is written by at most
+    ``files_per_value`` tasks: without it every task writes a small file into
+    every partition folder it holds rows for.  The salt keeps a large value
+    (a busy day or month) from landing in a single task."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace a whole table folder with ``df``."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        cluster_for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)

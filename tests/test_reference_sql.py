@@ -48,6 +48,12 @@ CASES = [
     ("staging_quality_report", staging.staging_quality_report, staging_sql.STAGING_QUALITY_REPORT_SQL),
     ("package_doc_audit", reports.package_doc_audit, audits_sql.PACKAGE_DOC_AUDIT_SQL),
     ("vehicle_api_response_audit", reports.vehicle_api_response_audit, audits_sql.VEHICLE_API_RESPONSE_AUDIT_SQL),
+    ("delivery_cost_check", reports.delivery_cost_check, audits_sql.DELIVERY_COST_CHECK_SQL),
+    ("delivery_timeline_check", reports.delivery_timeline_check, audits_sql.DELIVERY_TIMELINE_CHECK_SQL),
+    ("delivery_status_updates", reports.delivery_status_updates, audits_sql.DELIVERY_STATUS_UPDATES_SQL),
+    ("late_arrival_report", reports.late_arrival_report, audits_sql.LATE_ARRIVAL_REPORT_SQL),
+    ("duplicate_delivery_report", reports.duplicate_delivery_report, audits_sql.DUPLICATE_DELIVERY_REPORT_SQL),
+    ("package_measure_check", reports.package_measure_check, audits_sql.PACKAGE_MEASURE_CHECK_SQL),
 ]
 
 
