@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from parcelhouse.plans import audits_sql, reports, staging, staging_sql
+from parcelhouse.plans import audits_sql, dimensions, dimensions_sql, reports, staging, staging_sql
 from parcelhouse.schemas import ALL_ENTITIES
 
 TABLES = sorted({e.source_table for e in ALL_ENTITIES})
@@ -54,6 +54,13 @@ CASES = [
     ("late_arrival_report", reports.late_arrival_report, audits_sql.LATE_ARRIVAL_REPORT_SQL),
     ("duplicate_delivery_report", reports.duplicate_delivery_report, audits_sql.DUPLICATE_DELIVERY_REPORT_SQL),
     ("package_measure_check", reports.package_measure_check, audits_sql.PACKAGE_MEASURE_CHECK_SQL),
+    ("dim_customer", dimensions.dim_customer, dimensions_sql.DIMENSION_SQL["customer"]),
+    ("dim_driver", dimensions.dim_driver, dimensions_sql.DIMENSION_SQL["driver"]),
+    ("dim_vehicle", dimensions.dim_vehicle, dimensions_sql.DIMENSION_SQL["vehicle"]),
+    ("dim_route", dimensions.dim_route, dimensions_sql.DIMENSION_SQL["route"]),
+    ("dim_package", dimensions.dim_package, dimensions_sql.DIMENSION_SQL["package"]),
+    ("dim_warehouse", dimensions.dim_warehouse, dimensions_sql.DIMENSION_SQL["warehouse"]),
+    ("dim_date", dimensions.dim_date, dimensions_sql.DIM_DATE_SQL),
 ]
 
 
