@@ -61,6 +61,8 @@ CASES = [
     ("dim_package", dimensions.dim_package, dimensions_sql.DIMENSION_SQL["package"]),
     ("dim_warehouse", dimensions.dim_warehouse, dimensions_sql.DIMENSION_SQL["warehouse"]),
     ("dim_date", dimensions.dim_date, dimensions_sql.DIM_DATE_SQL),
+    ("fact_delivery", reports.fact_delivery, dimensions_sql.FACT_DELIVERY_SQL),
+    ("fact_rejects", reports.fact_rejects, dimensions_sql.FACT_REJECTS_SQL),
 ]
 
 
