@@ -2,10 +2,14 @@
 
 Equal vectors form one class, so copies are compared once.  Classes are
 dealt to lists by k-means on a bounded sample; a query looks at the lists
-whose centres suit it best.  Within a list, vectors are rotated at random
+whose centres suit it best.  The best list is scored in full and gives each
+query a product to beat.  In the other lists, vectors are rotated at random
 and read in blocks of columns: after each block a hypothesis test on the
-partial inner product abandons candidates that will hardly reach the best
-``k`` so far.  What survives is scored exactly on the original vectors.
+partial inner product abandons candidates that will hardly beat it.  What
+survives is scored exactly on the original vectors.
+
+``share`` is the part of all lists that a query looks at.  Vectors without
+any clusters need about 0.65 for a recall of 0.95; clustered ones far less.
 
 The candidates of a list are split into blocks of bounded size, each
 searched in its own group of rows.
@@ -13,6 +17,8 @@ searched in its own group of rows.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +29,8 @@ from parcelhouse.llm.common import store
 SAMPLE_ROWS = 20_000
 LIST_BLOCK = 20_000
 COLUMNS = 16
+#: Pairs compared at a time; bounds the working memory of a task.
+PAIRS = 2_000_000
 
 
 def usable(vector: Column) -> Column:
@@ -49,37 +57,40 @@ def rotation(size: int, seed: int = 5) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0]
 
 
-def adaptive_scan(queries: np.ndarray, rows: np.ndarray, k: int, turn: np.ndarray, sure: float = 3.5) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the rows with the largest inner products, and these.
+def adaptive_scan(queries: np.ndarray, rows: np.ndarray, beat: np.ndarray, turn: np.ndarray, sure: float = 3.5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs ``(query, row, inner product)`` whose product reaches ``beat``.
 
     After each block of columns the unseen part of a product is about normal
-    with deviation |q||x| / sqrt(columns left); a row is abandoned when even
-    ``sure`` deviations would not lift it to the k-th best known product.
+    with deviation |q||x| / sqrt(columns left); a pair is abandoned when even
+    ``sure`` deviations would not lift it to the query's product to beat.
     """
     size = rows.shape[1]
     x, q = rows @ turn, queries @ turn
-    cuts = list(range(0, size, COLUMNS)) + [size]
-    rest = lambda a: [np.sqrt(np.maximum(0, (a[:, c:] ** 2).sum(axis=1))) for c in cuts[1:]]
-    x_rest, q_rest = rest(x), rest(q)
-    first = x[:, :cuts[1]] @ q[:, :cuts[1]].T
-    out = []
-    for i in range(len(q)):
-        alive, partial = np.arange(len(x)), first[:, i]
-        ahead = np.argpartition(-partial, k)[:k] if len(x) > k else alive
-        least = np.min(x[ahead] @ q[i]) - 1e-9 if len(ahead) == k else -np.inf
-        for step in range(1, len(cuts) - 1):
-            left = size - cuts[step]
-            good = partial + sure * x_rest[step - 1][alive] * q_rest[step - 1][i] / np.sqrt(left) >= least
-            alive = alive[good]
-            partial = partial[good] + x[alive, cuts[step]:cuts[step + 1]] @ q[i, cuts[step]:cuts[step + 1]]
-        alive = np.union1d(alive[partial >= least], ahead)
-        exact = np.array([np.dot(rows[j], queries[i]) for j in alive])
-        best = np.lexsort((alive, -exact))[:k]
-        out.append((alive[best], exact[best]))
-    return out
-
-
-def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, probes: int = 12, lists: int | None = None) -> DataFrame:
+    cuts = [*range(0, size, COLUMNS), size]
+    rest = lambda a, c: np.sqrt(np.maximum(0, (a[:, c:] ** 2).sum(axis=1)))
+    partial = q[:, :cuts[1]] @ x[:, :cuts[1]].T
+    reach = sure / np.sqrt(max(1, size - cuts[1]))
+    of, at = np.nonzero(partial + reach * np.outer(rest(q, cuts[1]), rest(x, cuts[1])) >= beat[:, None])
+    partial = partial[of, at]
+    for start, end in zip(cuts[1:], cuts[2:], strict=False):
+        partial = partial + np.einsum("ij,ij->i", q[of, start:end], x[at, start:end])
+        if end < size:
+            good = partial + sure / np.sqrt(size - end) * rest(q, end)[of] * rest(x, end)[at] >= beat[of]
+            of, at, partial = of[good], at[good], partial[good]
+    exact = np.einsum("ij,ij->i", queries[of], rows[at])
+    good = exact >= beat[of]
+    return of[good], at[good], exact[good]
+
+
+def best_pairs(of: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of each query's ``k`` largest scores, ties to smaller ids."""
+    order = np.lexsort((ids, -scores, of))
+    starts = np.flatnonzero(np.diff(of[order], prepend=-1))
+    place = np.arange(len(order)) - np.repeat(starts, np.diff([*starts, len(order)]))
+    return order[place < k]
+
+
+def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, share: float = 0.65, lists: int | None = None) -> DataFrame:
     """The ``k`` nearest rows of each row whose ``vec_id`` is divisible by ``every``.
 
     Returns ``query_id, rank, vec_id, score``, ties to the smaller id.
@@ -106,7 +117,8 @@ def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, probes: int
 
     n = classes.count()
     sample = np.array([r[0] for r in classes.orderBy(F.xxhash64("embedding")).limit(SAMPLE_ROWS).select("embedding").collect()])
-    middle = centres(sample, lists or max(1, min(4096, int(n ** 0.5))))
+    middle = centres(sample, lists or max(1, min(4096, int(n ** 0.5) // 2)))
+    probes = max(1, math.ceil(share * len(middle)))
     turn = rotation(size)
 
     def deal(count: int):
@@ -119,36 +131,45 @@ def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, probes: int
     dealt = store(classes.select("class", "embedding", deal(1)("embedding")[0].alias("list")), "vector-lists")
     blocks = dealt.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_BLOCK).cast("int").alias("blocks"))  # at most one row per list
     candidates = dealt.join(F.broadcast(blocks), "list").select(
-        "list", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block"), "class", "embedding", F.lit(False).alias("asks"))
+        "list", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block"), "class", "embedding", F.lit(None).cast("double").alias("beat"))
     probing = (
         classes.join(asked.select("class").distinct(), "class", "left_semi")
-        .select("class", "embedding", F.explode(deal(probes)("embedding")).alias("list"))
+        .select("class", "embedding", F.posexplode(deal(probes)("embedding")).alias("turn", "list"))
         .join(F.broadcast(blocks), "list")
-        .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "class", "embedding", F.lit(True).alias("asks"))
+        .select("turn", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "class", "embedding")
     )
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        asks, there = group[group["asks"]], group[~group["asks"]]
-        if asks.empty or there.empty:
-            return pd.DataFrame({"class": [], "near": [], "score": []})
-        found = adaptive_scan(np.stack(asks["embedding"].to_numpy()), np.stack(there["embedding"].to_numpy()), k + 1, turn)
-        ids = there["class"].to_numpy()
-        return pd.DataFrame({
-            "class": np.repeat(asks["class"].to_numpy(), [len(a) for a, _ in found]),
-            "near": np.concatenate([ids[a] for a, _ in found]), "score": np.concatenate([s for _, s in found])})
-
-    near = candidates.unionByName(probing).groupBy("list", "block").applyInPandas(search, "class long, near long, score double")
+        asks, there = group[group["beat"].notna()], group[group["beat"].isna()]
+        found = [pd.DataFrame({"class": np.array([], np.int64), "near": np.array([], np.int64), "score": np.array([], float)})]
+        if len(there) and len(asks):
+            rows, ids = np.stack(there["embedding"].to_numpy()), there["class"].to_numpy()
+            for first in range(0, len(asks), step := max(1, PAIRS // len(there))):
+                part = asks.iloc[first:first + step]
+                of, at, scores = adaptive_scan(np.stack(part["embedding"].to_numpy()), rows, part["beat"].to_numpy(), turn)
+                best = best_pairs(of, ids[at], scores, k + 1)
+                found.append(pd.DataFrame({"class": part["class"].to_numpy()[of[best]], "near": ids[at[best]], "score": scores[best]}))
+        return pd.concat(found)
+
+    def look(asking: DataFrame) -> DataFrame:
+        asking = asking.select("list", "block", "class", "embedding", "beat")
+        return candidates.unionByName(asking).groupBy("list", "block").applyInPandas(search, "class long, near long, score double")
+
+    home = store(look(probing.where("turn = 0").withColumn("beat", F.lit(float("-inf")))), "vector-home")
+    tops = home.withColumn("no", F.row_number().over(Window.partitionBy("class").orderBy(F.desc("score")))).where(F.col("no") == k + 1)
+    others = probing.where("turn > 0").join(tops.select("class", F.col("score").alias("beat")), "class", "left").fillna(float("-inf"), "beat")
+    near = home.unionByName(look(others))
     members = classes.select(F.col("class").alias("near"), "members")
     order = [F.desc("score"), F.asc("vec_id")]
     ranked = (
-        near.withColumn("no", F.row_number().over(Window.partitionBy("class").orderBy(F.desc("score"), "near"))).where(F.col("no") <= 4 * (k + 1))
+        near.withColumn("no", F.row_number().over(Window.partitionBy("class").orderBy(F.desc("score"), "near"))).where(F.col("no") <= k + 1)
         .join(members, "near").select("class", "score", F.explode("members").alias("vec_id"))
         .withColumn("no", F.row_number().over(Window.partitionBy("class").orderBy(*order))).where(F.col("no") <= k + 1)
         .groupBy("class").agg(F.sort_array(F.collect_list(F.struct("no", "vec_id", "score"))).alias("best"))
     )
-    others = F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("query_id")), 1, k)
+    result = F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("query_id")), 1, k)
     return (
         asked.withColumnRenamed("vec_id", "query_id").join(ranked, "class")
-        .select("query_id", F.posexplode(others).alias("rank", "near"))
+        .select("query_id", F.posexplode(result).alias("rank", "near"))
         .select("query_id", (F.col("rank") + 1).alias("rank"), F.col("near.vec_id").alias("vec_id"), F.col("near.score").alias("score"))
     )
