@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.llm import fingerprints, mixing, packing, quality, secrets, sharding, simhash, token_files, vectors
+from parcelhouse.llm import fingerprints, mixing, packing, quality, repeats, secrets, sharding, simhash, token_files, vectors
 from parcelhouse.llm.common import read_table
 from parcelhouse.session import scratch_path
 
@@ -33,6 +33,11 @@ def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_files.document_index(token_files.read_token_files(spark, path))
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere."""
+    return repeats.removal_report(read_table(spark, source_dir, "documents"))
+
+
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of all documents and their likeness to edited copies."""
     return fingerprints.fingerprint_documents(read_table(spark, source_dir, "documents"))

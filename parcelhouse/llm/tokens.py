@@ -17,7 +17,7 @@ import os
 import numpy as np
 import regex
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 
 # The pattern by which byte-level vocabularies split text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
