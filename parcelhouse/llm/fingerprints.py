@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.common import text_or_empty
-from parcelhouse.llm.order import with_guests
+from parcelhouse.llm.order import range_count, with_guests
 
 EXACT_LANES = 8
 LANES = 256
@@ -121,7 +121,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     dealt = with_guests(docs.select("doc_id", text_or_empty().alias("text")), "doc_id", "text")
     return (
-        dealt.repartitionByRange("range_no")
+        dealt.repartitionByRange(range_count(docs), "range_no")
         .sortWithinPartitions("range_no", "guest", F.col("doc_id").desc_nulls_last(), "tie")
         .select("doc_id", "text", "guest")
         .mapInArrow(run, f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "

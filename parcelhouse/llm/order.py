@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.common import store
+
+def range_count(df: DataFrame) -> int:
+    """As many ranges as the session gives a shuffle; asked for by number, so
+    that they are not merged for the few bytes of their keys."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_guests(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -21,7 +25,7 @@ def with_guests(docs: DataFrame, key: str, text: str) -> DataFrame:
     order = [F.col(key).desc_nulls_last(), F.col("tie")]
     place = F.struct(F.col(key).isNull().alias("none"), (-F.col(key)).alias("down"), F.col("tie").alias("tie"))
     ranges = (
-        keyed.select(key, "tie").repartitionByRange(*order)
+        keyed.select(key, "tie").repartitionByRange(range_count(docs), *order)
         .groupBy(F.spark_partition_id().alias("no")).agg(F.min(place).alias("first"))
     )
     firsts = sorted((r["first"] for r in ranges.collect()), key=lambda f: (f["none"], f["down"] or 0, f["tie"]))

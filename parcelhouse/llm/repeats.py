@@ -207,6 +207,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             rows = []
             for key, text, shared in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
+                if not shared.is_valid:
+                    continue  # nothing in it occurs twice
                 data = text.as_py().encode("utf-8", "replace")
                 found, first, end, _ = segments(data, 0, length)
                 keep = np.isin(found.view(np.int64), shared.values.to_numpy())
@@ -248,8 +250,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared_hashes, "anchor long, key binary")
         .groupBy("key").agg(F.collect_set("anchor").alias("shared"))
     )
+    # A left join, as in remove_repeats: both then read one shuffle of the texts.
     return (
-        texts.join(shared.withColumnRenamed("key", "of"), F.col("key") == F.col("of")).select("doc_id", "key", "text", "shared")
+        texts.join(shared.withColumnRenamed("key", "of"), F.col("key") == F.col("of"), "left").select("doc_id", "key", "text", "shared")
         .mapInArrow(cut, "anchor long, key binary, first long, segment binary")
         .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "key binary, start long, end long")
         .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +23,11 @@ from parcelhouse.llm.common import store
 from parcelhouse.llm.tokens import text_encoder
 
 END_ID = 0
-BLOCK = 512
+BLOCK = 128
 LONGEST = 16
-#: Ids coded at a time; bounds the working memory of a task.
-CHUNK = 1 << 20
+#: Ids encoded and decoded at a time; bounds the working memory of a task.
+ENCODED = 1 << 17
+DECODED = 1 << 20
 
 
 # ---------------------------------------------------------------- codes
@@ -142,17 +144,24 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
 
 
+def _joined_ids(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All 16-bit ids of a column without nulls, and each row's end in them."""
+    wide = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    bounds = np.frombuffer(column.buffers()[1], wide)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    if not len(column) or column.buffers()[2] is None:
+        return np.array([], "<u2"), np.zeros(len(column), np.int64)
+    data = np.frombuffer(column.buffers()[2], np.uint8, count=int(bounds[-1] - bounds[0]), offset=int(bounds[0]))
+    return data.view("<u2"), (bounds[1:] - bounds[0]) // 2
+
+
 def id_counts(tokens: DataFrame, vocabulary: int = 1 << 16) -> np.ndarray:
     """How often each id occurs: one row per id used from each task."""
     def count(batches):
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                there = np.frombuffer(ids.as_py(), "<u2")
-                if len(there) > 4096:
-                    total += np.bincount(there, minlength=vocabulary)
-                else:
-                    np.add.at(total, there, 1)
+            ids, _ = _joined_ids(batch.column(0))
+            for at in range(0, len(ids), ENCODED):
+                total += np.bincount(ids[at:at + ENCODED], minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
@@ -162,11 +171,10 @@ def id_counts(tokens: DataFrame, vocabulary: int = 1 << 16) -> np.ndarray:
     return counts
 
 
-def _runs(column, limit: int = CHUNK):
+def _runs(column, limit: int):
     """Row ranges of a batch whose values hold about ``limit`` ids together."""
     first, held = 0, 0
-    for i, value in enumerate(column):
-        size = len(value.as_buffer()) // 2
+    for i, size in enumerate(pc.binary_length(column).to_numpy(zero_copy_only=False) // 2):
         if held and held + size > limit:
             yield first, i
             first, held = i, 0
@@ -186,12 +194,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     def encode(batches):
         for batch in batches:
-            for first, last in _runs(batch.column(1)):
+            for first, last in _runs(batch.column(1), ENCODED):
                 part = batch.slice(first, last - first)
-                ids = [np.frombuffer(b.as_buffer(), "<u2") for b in part.column(1)]
-                sizes = np.array([len(i) for i in ids], np.int64)
-                ends = np.cumsum(sizes)
-                data, bounds, local = encode_ids(np.concatenate(ids), ends, codes, lengths)
+                ids, ends = _joined_ids(part.column(1))
+                sizes = np.diff(ends, prepend=0)
+                data, bounds, local = encode_ids(ids, ends, codes, lengths)
                 data = data.tobytes()
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(2), pa.array(sizes),
@@ -221,7 +228,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches):
         table = decoding_table(lengths)
         for batch in batches:
-            for first, last in _runs(batch.column(5)):
+            for first, last in _runs(batch.column(5), DECODED):
                 part = batch.slice(first, last - first)
                 sizes = np.array(part.column(3).to_pylist(), np.int64)
                 bits = [b.as_buffer() for b in part.column(5)]
