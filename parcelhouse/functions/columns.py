@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 # Expiry date of an open dimension version.
 OPEN_END = dt.date(9999, 12, 31)
 
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-_INT_RE = r"^[+-]?[0-9]+$"
-_PLAIN_DECIMAL_RE = r"^[0-9]+(\.[0-9]+)?$"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_PLAIN_DECIMAL_RE = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def strip_spaces(c: Column) -> Column:

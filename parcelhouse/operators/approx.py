@@ -1,53 +1,28 @@
 """Approximate aggregates for large-scale reporting.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  target standard error; days whose estimate is small are recounted
-  exactly, so small counts are exact.
+* Distinct counts use HyperLogLog sketches, which hold small sets exactly.
 * Quantiles use Greenwald-Khanna summaries (``percentile_approx``), which
   return observed values with a bounded rank error.
-* Heavy hitters use per-partition Misra-Gries summaries merged across
-  partitions, then an exact count of only the surviving candidates.
+* Heavy hitters use mergeable frequent-item sketches.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EXACT_BELOW = 200
 
-
-def approx_daily_distinct_counts(fact: DataFrame, dim_date: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct_counts(fact: DataFrame, dim_date: DataFrame, precision: int = 14) -> DataFrame:
     """Per delivery date: exact deliveries and estimated distinct drivers,
-    vehicles and customers."""
+    vehicles and customers.  A sketch of 2^14 cells has a standard error
+    below 1% and counts a few hundred keys or fewer exactly."""
     dates = dim_date.select("date_key", F.col("full_date").alias("date_value"))
-    keys = ["driver_key", "vehicle_key", "customer_key"]
-    est = fact.groupBy("date_key").agg(
+    distinct = lambda key: F.hll_sketch_estimate(F.hll_sketch_agg(key, precision))
+    counted = fact.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("total_deliveries"),
-        *[F.approx_count_distinct(k, rsd).alias(f"_{k}") for k in keys],
-    )
-    small = est.where(reduce_or([F.col(f"_{k}") < EXACT_BELOW for k in keys])).select("date_key")
-    exact = fact.join(small, "date_key", "left_semi").groupBy("date_key").agg(
-        *[F.count_distinct(k).alias(f"_x_{k}") for k in keys]
-    )
-    j = est.join(exact, "date_key", "left").join(dates, "date_key", "inner")
-
-    def pick(k: str):
-        return F.when(F.col(f"_{k}") < EXACT_BELOW, F.col(f"_x_{k}")).otherwise(F.col(f"_{k}")).cast("long")
-
-    return j.select(
-        "date_value", F.col("total_deliveries").cast("long"),
-        pick("driver_key").alias("drivers_est"), pick("vehicle_key").alias("vehicles_est"),
-        pick("customer_key").alias("customers_est"),
+        distinct("driver_key").alias("drivers_est"), distinct("vehicle_key").alias("vehicles_est"), distinct("customer_key").alias("customers_est"),
     )
-
-
-def reduce_or(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    return counted.join(dates, "date_key").select("date_value", "total_deliveries", "drivers_est", "vehicles_est", "customers_est")
 
 
 def approx_duration_quantiles(fact: DataFrame, dim_route: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -65,61 +40,17 @@ def approx_duration_quantiles(fact: DataFrame, dim_route: DataFrame, accuracy: i
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary of (year, month, customer_id)
-    rows: at most ``capacity`` counters per month, each undercounting by at
-    most n / (capacity + 1)."""
-    def summarise(batches):
-        counters: dict[tuple, dict] = {}
-        for pdf in batches:
-            for (y, m), grp in pdf.groupby(["year", "month"], sort=False):
-                c = counters.setdefault((int(y), int(m)), {})
-                for key, n in grp["customer_id"].value_counts(dropna=False).items():
-                    if key in c or len(c) < capacity:
-                        c[key] = c.get(key, 0) + int(n)
-                        continue
-                    remaining = int(n)
-                    while remaining > 0 and key not in c:
-                        floor = min(min(c.values()), remaining)
-                        for k in list(c):
-                            c[k] -= floor
-                            if c[k] <= 0:
-                                del c[k]
-                        remaining -= floor
-                        if remaining > 0 and len(c) < capacity:
-                            c[key] = remaining
-                            remaining = 0
-        rows = [(y, m, k, v) for (y, m), c in counters.items() for k, v in c.items()]
-        yield pd.DataFrame(rows, columns=["year", "month", "customer_id", "count"])
-    return summarise
-
-
-def approx_top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10, capacity: int = 1000) -> DataFrame:
+def approx_top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10, tracked: int = 20_000) -> DataFrame:
     """Up to ``k`` heaviest customers per month.
 
-    Candidates are the customers surviving a Misra-Gries summary of each
-    partition (any customer above 1/(capacity+1) of a partition's month
-    survives it, so any customer above 1% of a month survives somewhere);
-    only candidates are then counted exactly, so every reported count is
-    exact and never below the true count.
+    A sketch that tracks ``tracked`` customers overcounts by at most about
+    4 / ``tracked`` of the month's facts and never undercounts, so every
+    customer above 1% of a month is found.
     """
-    rows = fact.select("year", "month", "customer_key").join(
-        dim_customer.select("customer_key", "customer_id"), "customer_key", "left"
-    ).select("year", "month", "customer_id")
-    candidates = rows.mapInPandas(
-        _misra_gries(capacity), "year int, month int, customer_id string, count long"
-    ).select("year", "month", "customer_id").distinct()
-    counted = rows.join(candidates, ["year", "month", "customer_id"], "left_semi").groupBy(
-        "year", "month", "customer_id"
-    ).agg(F.count(F.lit(1)).alias("count_est"))
-    ranked = counted.withColumn(
-        "position",
-        F.row_number().over(
-            Window.partitionBy("year", "month").orderBy(
-                F.col("count_est").desc(), F.col("customer_id").asc_nulls_last()
-            )
-        ),
-    )
-    return ranked.where(F.col("position") <= k).select(
-        "year", "month", F.col("position").cast("int"), "customer_id", F.col("count_est").cast("long")
-    )
+    ids = dim_customer.select("customer_key", "customer_id")
+    months = fact.select("year", "month", "customer_key").join(ids, "customer_key").groupBy("year", "month").agg(
+        F.expr(f"approx_top_k(customer_id, {int(k)}, {int(tracked)})").alias("top"))
+    each = months.select("year", "month", F.explode("top").alias("top"))
+    order = Window.partitionBy("year", "month").orderBy(F.desc("count_est"), F.asc("customer_id"))  # at most k rows each
+    return each.select("year", "month", F.col("top.item").alias("customer_id"), F.col("top.count").alias("count_est")).select(
+        "year", "month", F.row_number().over(order).alias("position"), "customer_id", "count_est")

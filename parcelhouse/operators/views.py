@@ -205,7 +205,7 @@ def resource_utilization(fact: DataFrame, dim_driver: DataFrame, dim_vehicle: Da
             "resource_key",
             ratio(minutes, F.lit(60), 10, 2).alias("total_working_hours"),
             days.cast("long").alias("active_days"),
-            ratio(minutes, days * F.lit(60) * F.lit(shift_hours), 10, 2, 100).alias("utilization_rate"),
+            ratio(ratio(minutes, F.lit(60), 10, 2), days * F.lit(shift_hours), 10, 2, 100).alias("utilization_rate"),
         )
 
     return per("driver_key", dim_driver, "DRIVER").unionByName(per("vehicle_key", dim_vehicle, "VEHICLE"))

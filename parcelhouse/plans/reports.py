@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.operators import approx, facts, models, reports, views
-from parcelhouse.plans.warehouse import warehouse
+from parcelhouse.operators import approx, facts, marts, models, reports, views
+from parcelhouse.plans.warehouse import Warehouse, warehouse
 from parcelhouse.schemas import ALL_ENTITIES, DELIVERIES, PACKAGES
 
 
@@ -35,8 +37,17 @@ def dimension_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ marts
 
-def mart_customer_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).mart_customer()
+# Reports take the day they describe as ``as_of``; without it, that is the
+# newest extract date.
+
+def _customer_mart(wh: Warehouse, as_of: dt.date | None) -> DataFrame:
+    if as_of in (None, wh.as_of):
+        return wh.mart_customer()
+    return marts.mart_customer_analytics(wh.fact(), wh.dimension("customer"), as_of, wh.run_ts)
+
+
+def mart_customer_analytics(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return _customer_mart(warehouse(spark, source_dir), as_of)
 
 
 def mart_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,27 +62,27 @@ def mart_financial_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse(spark, source_dir).mart_financial()
 
 
-def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def executive_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     wh = warehouse(spark, source_dir)
-    return views.executive_summary(wh.mart_delivery(), wh.mart_resource(), wh.mart_customer(), wh.as_of)
+    return views.executive_summary(wh.mart_delivery(), wh.mart_resource(), _customer_mart(wh, as_of), as_of or wh.as_of)
 
 
 def top_performers(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.top_performers(warehouse(spark, source_dir).mart_resource())
 
 
-def financial_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def financial_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     wh = warehouse(spark, source_dir)
-    return views.financial_summary(wh.mart_financial(), wh.as_of)
+    return views.financial_summary(wh.mart_financial(), as_of or wh.as_of)
 
 
-def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.inactive_customers(warehouse(spark, source_dir).mart_customer())
+def inactive_customers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return views.inactive_customers(_customer_mart(warehouse(spark, source_dir), as_of))
 
 
-def customer_analytics_by_business_key(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_analytics_by_business_key(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     wh = warehouse(spark, source_dir)
-    return reports.customer_analytics_by_business_key(wh.fact(), wh.dimension("customer"), wh.as_of)
+    return reports.customer_analytics_by_business_key(wh.fact(), wh.dimension("customer"), as_of or wh.as_of)
 
 
 # ------------------------------------------------------------- extensions
@@ -115,9 +126,9 @@ def province_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.province_pair_flows(wh.fact(), wh.dimension("route"))
 
 
-def payment_status_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_status_aging(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     wh = warehouse(spark, source_dir)
-    return reports.payment_status_aging(wh.latest(), wh.as_of)
+    return reports.payment_status_aging(wh.latest(), as_of or wh.as_of)
 
 
 def customer_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,11 +253,11 @@ def delivery_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return preds
 
 
-def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Layer counts for the newest extract date."""
+def load_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Layer counts for one extract date."""
     wh = warehouse(spark, source_dir)
     entities = ALL_ENTITIES
     raw = {e.name: wh.extract(e) for e in entities}
     staged = {e.name: wh.staged(e) for e in entities}
     dims = {e.name: wh.dimension(e.dimension) for e in entities if e is not DELIVERIES}
-    return reports.load_summary(wh.as_of, raw, staged, dims, wh.fact(), wh.rejects())
+    return reports.load_summary(as_of or wh.as_of, raw, staged, dims, wh.fact(), wh.rejects())

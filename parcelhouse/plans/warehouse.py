@@ -22,7 +22,7 @@ from parcelhouse.operators import calendar, cleaning, facts, marts, scd2
 from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION, BY_NAME, DELIVERIES, Entity
 from parcelhouse.session import apply_recommended_conf, scratch_path
 from parcelhouse.sources.extracts import extract_rows, read_extract_table
-from parcelhouse.sources.storage import write_table
+from parcelhouse.sources.storage import folder_state, write_table
 
 
 class Warehouse:
@@ -145,14 +145,17 @@ class Warehouse:
         )
 
 
-_CACHE: dict[tuple[int, str], Warehouse] = {}
+_CACHE: dict[tuple[int, str, tuple[int, ...]], Warehouse] = {}
 _CACHE_LOCK = threading.Lock()
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The stored warehouse for ``source_dir`` in this Spark application,
-    built on first use and shared by every report that reads it."""
-    key = (id(spark.sparkContext), source_dir.rstrip("/"))
+    built on first use and shared by every report that reads it until a
+    source file is added or changed."""
+    tables = {e.source_table for e in ALL_ENTITIES}
+    state = tuple(folder_state(spark, f"{source_dir}/{t}.parquet") for t in sorted(tables))
+    key = (id(spark.sparkContext), source_dir.rstrip("/"), state)
     with _CACHE_LOCK:
         wh = _CACHE.get(key)
         if wh is None or wh.spark.sparkContext._jsc is None:

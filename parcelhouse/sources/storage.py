@@ -32,13 +32,24 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...], files_per_value: int = 4) -> DataFrame:
-    """Shuffle rows so each partition value is written by at most
-    ``files_per_value`` tasks: without it every task writes a small file into
-    every partition folder it holds rows for.  The salt keeps a large value
-    (a busy day or month) from landing in a single task."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Bring the rows of each partition value together before a write, so
+    that not every task adds a small file to every folder.  Adaptive
+    execution sizes the tasks: a busy day or month is split over as many as
+    its bytes need."""
+    return df.hint("rebalance", *partition_by)
+
+
+def folder_state(spark: SparkSession, path: str) -> int:
+    """A hash of the files below ``path``: names, sizes and change times."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return 0
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return hash(tuple(sorted(found)))
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
