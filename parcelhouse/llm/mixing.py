@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.common import own_name, store, text_or_empty
 
-BUCKETS_PER_ROWS = 20_000
+ROWS_PER_BUCKET = 5_000
 
 
 def weights(tokens: dict, exponent: float) -> dict:
@@ -80,7 +80,7 @@ def mix(docs: DataFrame, size: Column, source: str = "source", most_passes: floa
     totals = {r[group]: r["n"] for r in per_source}
     times = passes(totals, find_exponent(totals, most_passes, target_entropy))
     plan = kept.sparkSession.createDataFrame(
-        [(r[group], int(r["n"]), float(times[r[group]]), int(r["rows"] // BUCKETS_PER_ROWS + 1)) for r in per_source],
+        [(r[group], int(r["n"]), float(times[r[group]]), int(r["rows"] // ROWS_PER_BUCKET + 1)) for r in per_source],
         "_of long, _total long, _passes double, _buckets long")
 
     # A pass is a permutation by hash.  Running totals go bucket by bucket, so
