@@ -10,10 +10,15 @@ Storage below ``root`` (any Hadoop-compatible path):
 * ``dim_date/load_date=<d>`` and ``fact_delivery/load_date=<d>/year=/month=``:
   insert-only increments, written with dynamic partition overwrite;
 * ``fact_rejects/load_date=<d>``, ``fact_delivery_latest/as_of=<d>``;
-* ``marts/<mart>/as_of=<d>``: marts recomputed each run;
+* ``quarantine/<entity>/extract_date=<d>``: what staging removed, and why;
+* ``marts/<mart>/as_of=<d>/version=<n>``: marts recomputed each run; readers
+  take the newest complete version, and no run touches an earlier one;
 * ``_commits/<table>/as_of=<d>``: written after a table's write for ``d``
-  succeeded.  A rerun or a restart skips tables already committed for the
-  date, so reruns add nothing and a stopped run resumes without duplicates.
+  succeeded.  Readers see committed dates only.  A rerun or a restart skips
+  tables already committed for the date, so reruns add nothing and a stopped
+  run resumes without duplicates;
+* ``_commits/load/as_of=<d>``: the whole date is done; ``_commits/bulk``: all
+  dates up to this one came from :meth:`DailyLoad.bootstrap`.
 
 Time comes from ``as_of`` and ``run_ts``, never from the clock.
 """
@@ -38,6 +43,8 @@ INGEST_JOBS = {
     "packages": "ingest_packages_json", "routes": "ingest_routes_db", "warehouses": "ingest_warehouses_db",
     "deliveries": "ingest_deliveries_db",
 }
+#: Tables written together share the commit of the last one written.
+COMMITTED_WITH = {"fact_rejects": "fact_delivery"}
 MART_NAMES = ("mart_customer_analytics", "mart_delivery_performance", "mart_resource_performance", "mart_financial_analytics")
 
 
@@ -56,7 +63,17 @@ class DailyLoad:
     # ------------------------------------------------------------ storage
 
     def _committed(self, table: str, day: dt.date) -> bool:
-        return path_exists(self.spark, f"{self.root}/_commits/{table}/as_of={day}")
+        return is_complete(self.spark, f"{self.root}/_commits/{table}/as_of={day}")
+
+    def _bulk_date(self) -> dt.date | None:
+        """The date up to which a bootstrap stored everything."""
+        dates = self._snapshot_dates(f"{self.root}/_commits/bulk")
+        return dates[-1] if dates else None
+
+    def is_loaded(self, day: dt.date) -> bool:
+        """Whether every table of this extract date is stored."""
+        bulk = self._bulk_date()
+        return (bulk is not None and day <= bulk) or self._committed("load", day)
 
     def _commit(self, table: str, day: dt.date, rows: int) -> None:
         self.spark.createDataFrame([(table, day, rows)], "table_name string, as_of date, rows_written long").write.mode(
@@ -82,12 +99,33 @@ class DailyLoad:
             return None
         return self.spark.read.parquet(f"{self.root}/dim/{dimension}/as_of={dates[-1]}")
 
-    def _increments(self, table: str, before: dt.date | None = None) -> DataFrame | None:
-        path = f"{self.root}/{table}"
-        if not any(n.startswith("load_date=") for n in list_children(self.spark, path)):
+    def increments(self, table: str, before: dt.date | None = None) -> DataFrame | None:
+        """The committed rows of a table stored by ``load_date``, or None.
+
+        A date whose write was stopped stays invisible until a rerun has
+        finished it.
+        """
+        path, bulk = f"{self.root}/{table}", self._bulk_date()
+        committed = set(self._snapshot_dates(f"{self.root}/_commits/{COMMITTED_WITH.get(table, table)}"))
+        stored = [_day(n.split("=", 1)[1]) for n in list_children(self.spark, path) if n.startswith("load_date=")]
+        days = [d for d in stored if (d in committed or (bulk is not None and d <= bulk)) and (before is None or d < before)]
+        if not days:
             return None
-        df = self.spark.read.parquet(path)
-        return df if before is None else df.where(F.col("load_date") < F.lit(before))
+        return self.spark.read.parquet(path).where(F.col("load_date").isin(days))
+
+    def mart(self, name: str, upto: dt.date | None = None) -> DataFrame | None:
+        """The newest complete version of a mart, for ``upto`` or earlier."""
+        folder = f"{self.root}/marts/{name}"
+        days = [_day(n.split("=", 1)[1]) for n in list_children(self.spark, folder) if n.startswith("as_of=")]
+        for day in sorted((d for d in days if upto is None or d <= upto), reverse=True):
+            for version in reversed(range(len(self._mart_versions(name, day)))):
+                path = f"{folder}/as_of={day}/version={version}"
+                if is_complete(self.spark, path):
+                    return self.spark.read.parquet(path)
+        return None
+
+    def _mart_versions(self, name: str, day: dt.date) -> list[str]:
+        return [n for n in list_children(self.spark, f"{self.root}/marts/{name}/as_of={day}") if n.startswith("version=")]
 
     def latest_dimension_date(self) -> dt.date | None:
         days = [d for dim in BY_DIMENSION for d in self._snapshot_dates(f"{self.root}/dim/{dim}")]
@@ -123,6 +161,7 @@ class DailyLoad:
 
         for name, n in self._marts(day, run_ts).items():
             written.append((name, n))
+        self._commit("load", day, sum(n for _, n in written))
         return self.spark.createDataFrame(
             [(day, t, int(n)) for t, n in written], "as_of date, table_name string, rows_written long"
         )
@@ -151,6 +190,7 @@ class DailyLoad:
         if not self._committed(table, day):
             raw = read_raw(self.spark, f"{self.root}/raw/{entity.name}", entity, day)
             rows = raw.select(*entity.raw_columns, F.col("ingestion_date").alias("extract_date"))
+            cleaning.quarantine(rows, entity).write.mode("overwrite").parquet(f"{self.root}/quarantine/{entity.name}/extract_date={day}")
             staged = cleaning.stage(rows, entity, run_ts)
             staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("extract_date").parquet(path)
         out = self.spark.read.parquet(path).where(F.col("extract_date") == F.lit(day))
@@ -173,7 +213,7 @@ class DailyLoad:
     def _dim_date(self, staged: DataFrame, day: dt.date) -> int:
         if self._committed("dim_date", day):
             return 0
-        existing = self._increments("dim_date", before=day)
+        existing = self.increments("dim_date", before=day)
         inc = calendar.dim_date_increment(staged, existing).withColumn("load_date", F.lit(day))
         inc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(f"{self.root}/dim_date")
         n = self._day_rows("dim_date", day)
@@ -192,7 +232,7 @@ class DailyLoad:
     def _fact(self, staged: DataFrame, day: dt.date, run_ts: dt.datetime) -> int:
         if self._committed("fact_delivery", day):
             return 0
-        stored = self._increments("fact_delivery", before=day)
+        stored = self.increments("fact_delivery", before=day)
         max_id = 0 if stored is None else int(stored.agg(F.max("fact_delivery_id")).first()[0] or 0)
         dims = self.current_dims(day)
         rows, rej = facts.increment(facts.staged_delivery_view(staged), dims, stored, run_ts, max_id)
@@ -215,15 +255,14 @@ class DailyLoad:
             return 0
         return self.spark.read.parquet(f"{self.root}/{table}").where(F.col("load_date") == F.lit(day)).count()
 
-    def fact(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/fact_delivery")
+    def fact(self) -> DataFrame | None:
+        return self.increments("fact_delivery")
 
     def _marts(self, day: dt.date, run_ts: dt.datetime) -> dict[str, int]:
-        if self._increments("fact_delivery") is None or self._increments("dim_date") is None:
+        fact, dim_date = self.fact(), self.increments("dim_date")
+        if fact is None or dim_date is None:
             return {}
-        fact = self.fact()
         dims = self.current_dims(day)
-        dim_date = self.spark.read.parquet(f"{self.root}/dim_date")
         built = {
             "mart_customer_analytics": marts.mart_customer_analytics(fact, dims["customer"], day, run_ts),
             "mart_delivery_performance": marts.mart_delivery_performance(fact, dim_date, day, run_ts),
@@ -232,8 +271,8 @@ class DailyLoad:
         }
         out = {}
         for name, df in built.items():
-            path = f"{self.root}/marts/{name}/as_of={day}"
-            df.write.mode("overwrite").parquet(path)
+            path = f"{self.root}/marts/{name}/as_of={day}/version={len(self._mart_versions(name, day))}"
+            df.write.parquet(path)
             out[name] = self.spark.read.parquet(path).count()
         return out
 
@@ -254,12 +293,14 @@ class DailyLoad:
             f"{self.root}/fact_rejects"
         )
         wh.latest().write.mode("overwrite").parquet(f"{self.root}/fact_delivery_latest/as_of={until}")
+        self._commit("bulk", until, 0)
 
     def replay(self, dates: list[dt.date], run_ts: dt.datetime | None = None) -> None:
-        """Apply ``dates`` in ascending order, resuming after the last date
-        whose marts were committed."""
+        """Apply ``dates`` in ascending order.  Dates already loaded are
+        skipped, so a stopped replay continues where it ended."""
         for day in sorted(set(_day(d) for d in dates)):
-            self.run(day, run_ts)
+            if not self.is_loaded(day):
+                self.run(day, run_ts)
 
     def table_counts(self, day: dt.date) -> DataFrame:
         """Final row count and current rows of every stored table."""
@@ -268,13 +309,10 @@ class DailyLoad:
             d = self.dimension(dimension, day)
             if d is not None:
                 rows.append((f"dim_{dimension}", d.count(), d.where("is_current").count()))
-        dd = self.spark.read.parquet(f"{self.root}/dim_date")
-        rows.append(("dim_date", dd.count(), dd.where("is_current").count()))
-        rows.append(("fact_delivery", self.fact().count(), None))
-        rows.append(("fact_rejects", self.spark.read.parquet(f"{self.root}/fact_rejects").count(), None))
-        for name in MART_NAMES:
-            snap = self.latest_snapshot(f"{self.root}/marts/{name}")
-            rows.append((name, 0 if snap is None else snap.count(), None))
+        dates = self.increments("dim_date")
+        rows.append(("dim_date", *((0, 0) if dates is None else (dates.count(), dates.where("is_current").count()))))
+        tables = {t: self.increments(t) for t in ("fact_delivery", "fact_rejects")} | {m: self.mart(m, day) for m in MART_NAMES}
+        rows += [(name, 0 if table is None else table.count(), None) for name, table in tables.items()]
         return self.spark.createDataFrame(rows, "table_name string, row_count long, current_rows long")
 
 
@@ -293,23 +331,30 @@ def extract_dates(spark: SparkSession, source_dir: str) -> list[dt.date]:
     return [r[0] for r in dates.distinct().orderBy("extract_date").collect()]
 
 
-def daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the newest extract date on top of the history of every earlier
-    date, in a fresh warehouse folder; returns rows written per table."""
+def daily_load(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Load one extract date (the newest, unless ``as_of`` names another) on
+    top of the history of every earlier date, in a fresh warehouse folder;
+    returns rows written per table."""
     dates = extract_dates(spark, source_dir)
+    day = dates[-1] if as_of is None else _day(as_of)
     loader = DailyLoad(spark, source_dir, scratch_path(spark, "daily"))
-    if len(dates) > 1:
-        loader.bootstrap(dates[-2])
-    return loader.run(dates[-1])
+    earlier = [d for d in dates if d < day]
+    if earlier:
+        loader.bootstrap(earlier[-1])
+    return loader.run(day)
+
 
+def backfill_daily_loads(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Build the whole warehouse below ``root`` and return each stored
+    table's final size.
 
-def backfill_daily_loads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the whole warehouse from an empty folder: the history up to the
-    previous extract date in one bulk pass, then the newest date through
-    the daily load; returns each stored table's final size."""
+    An empty folder gets the history up to the previous extract date in one
+    bulk pass; every later date is then loaded in ascending order.  Called
+    again with the same ``root``, it continues after the last loaded date.
+    """
     dates = extract_dates(spark, source_dir)
-    loader = DailyLoad(spark, source_dir, scratch_path(spark, "backfill"))
-    if len(dates) > 1:
+    loader = DailyLoad(spark, source_dir, root or scratch_path(spark, "backfill"))
+    if len(dates) > 1 and loader.latest_dimension_date() is None:
         loader.bootstrap(dates[-2])
-    loader.run(dates[-1])
+    loader.replay(dates)
     return loader.table_counts(dates[-1])

@@ -8,9 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from parcelhouse.operators import cleaning
 from parcelhouse.plans import daily, dimensions, ingest, reports, staging
 from parcelhouse.plans.warehouse import Warehouse, reset_cache
-from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION
+from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION, CUSTOMERS
 
 TABLES = sorted({e.source_table for e in ALL_ENTITIES})
 
@@ -33,21 +34,44 @@ def _canon(df, drop=()):
     return sorted(tuple(str(r[c]) for c in cols) for r in df.select(*cols).collect())
 
 
-def test_replay_equals_bulk(spark, few_days):
+def test_stopped_replay_resumes_and_equals_bulk(spark, few_days, monkeypatch):
     src, dates = few_days
     bulk = Warehouse(spark, src, root=tempfile.mkdtemp(prefix="parcelhouse-bulk-"))
     loader = daily.DailyLoad(spark, src, tempfile.mkdtemp(prefix="parcelhouse-daily-"))
-    loader.replay(dates)
     last = dates[-1]
+
+    # A stop after the fact files are written, but before their commit.
+    commit, busy = loader._commit, bulk.fact().agg(F.max("load_date")).first()[0]
+
+    def stop(table, day, rows):
+        if (table, day) == ("fact_delivery", busy):
+            raise InterruptedError
+        commit(table, day, rows)
+
+    monkeypatch.setattr(loader, "_commit", stop)
+    with pytest.raises(InterruptedError):
+        loader.replay(dates)
+    assert os.path.exists(f"{loader.root}/fact_delivery/load_date={busy}")
+    seen = loader.fact()
+    assert seen is None or seen.where(F.col("load_date") >= F.lit(busy)).isEmpty()
+    monkeypatch.setattr(loader, "_commit", commit)
+    loader.replay(dates)
+    assert all(loader.is_loaded(d) for d in dates)
     for dim in BY_DIMENSION:
         assert _canon(loader.dimension(dim, last)) == _canon(bulk.dimension(dim)), dim
     fact_cols = [c for c in bulk.fact().columns]
     assert _canon(loader.fact().select(*fact_cols)) == _canon(bulk.fact())
-    assert _canon(loader.spark.read.parquet(f"{loader.root}/dim_date").drop("load_date")) == _canon(bulk.dim_date())
-    # a rerun of the last date adds nothing
+    assert _canon(loader.increments("dim_date").drop("load_date")) == _canon(bulk.dim_date())
+    removed = spark.read.parquet(f"{loader.root}/quarantine/customers")
+    assert _canon(removed) == _canon(cleaning.quarantine(bulk.extract(CUSTOMERS), CUSTOMERS))
+    # a rerun of the last date adds nothing and keeps the marts served so far
+    served = {n: _canon(loader.mart(n)) for n in daily.MART_NAMES}
+    first_files = spark.read.parquet(f"{loader.root}/marts/{daily.MART_NAMES[0]}/as_of={last}/version=0").inputFiles()
     again = {r.table_name: r.rows_written for r in loader.run(last).collect()}
     assert again.get("fact_delivery", 0) == 0
     assert all(again[t] == 0 for t in again if t.startswith("dim_"))
+    assert served == {n: _canon(loader.mart(n)) for n in daily.MART_NAMES}
+    assert spark.read.parquet(f"{loader.root}/marts/{daily.MART_NAMES[0]}/as_of={last}/version=0").inputFiles() == first_files
     with pytest.raises(ValueError):
         loader.run(dates[0])
 
