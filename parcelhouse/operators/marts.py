@@ -294,24 +294,23 @@ ANALYSIS_DIMENSIONS = (("PROVINCE", "province"), ("CUSTOMER_TYPE", "customer_typ
 
 def financial_rollups(fact: DataFrame, dim_customer: DataFrame, dim_route: DataFrame) -> DataFrame:
     """Monthly sums by current customer province, customer type and route
-    region, in one grouping-sets pass over the fact."""
+    region.  The fact is summed per customer, route and month before it meets
+    the dimensions, so a busy customer costs one row per route and month."""
     customers = dim_customer.where(F.col("is_current")).select("customer_key", "province", "customer_type")
     routes = dim_route.where(F.col("is_current")).select("route_key", "region")
+    money = {"total_delivery_cost": "total_revenue", "base_cost": "base_revenue", "fuel_cost": "fuel_cost",
+             "toll_cost": "toll_cost", "insurance_cost": "insurance_cost"}
     base = (
-        fact.select("customer_key", "route_key", "year", "month", "delivery_status", "total_delivery_cost",
-                    "base_cost", "fuel_cost", "toll_cost", "insurance_cost")
+        fact.groupBy("customer_key", "route_key", "year", "month")
+        .agg(F.count(F.lit(1)).alias("n"), _status_count(COMPLETED).alias("completed"), *[F.sum(c).alias(c) for c in money])
         .join(customers, "customer_key", "left")
         .join(routes, "route_key", "left")
     )
     sets = [[col, "year", "month"] for _, col in ANALYSIS_DIMENSIONS]
     agg = base.groupingSets(sets, "province", "customer_type", "region", "year", "month").agg(
-        F.count(F.lit(1)).alias("total_deliveries"),
-        _status_count(COMPLETED).alias("completed_deliveries"),
-        _sum("total_delivery_cost").alias("total_revenue"),
-        _sum("base_cost").alias("base_revenue"),
-        _sum("fuel_cost").alias("fuel_cost"),
-        _sum("toll_cost").alias("toll_cost"),
-        _sum("insurance_cost").alias("insurance_cost"),
+        F.sum("n").alias("total_deliveries"),
+        F.sum("completed").alias("completed_deliveries"),
+        *[_sum(c).alias(name) for c, name in money.items()],
         F.count_distinct("customer_key").alias("customer_count"),
         F.grouping("province").alias("_gp"),
         F.grouping("customer_type").alias("_gt"),

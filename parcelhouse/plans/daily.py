@@ -29,12 +29,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelhouse.operators import calendar, cleaning, facts, marts, scd2
 from parcelhouse.plans.warehouse import Warehouse
 from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION, DELIVERIES, Entity
 from parcelhouse.session import apply_recommended_conf, scratch_path
-from parcelhouse.sources.extracts import extract_rows, read_extract_table
+from parcelhouse.sources.extracts import extract_rows, read_extract_table, read_source_files
 from parcelhouse.sources.raw import land_raw, read_raw, stamp_ingest
 from parcelhouse.sources.storage import is_complete, list_children, path_exists
 
@@ -53,12 +54,17 @@ def _day(value: dt.date | str) -> dt.date:
 
 
 class DailyLoad:
-    """Daily loads into the warehouse stored under ``root``."""
+    """Daily loads into the warehouse stored under ``root``.
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str):
+    Extracts are tables in ``source_dir``.  Entities that have a folder in
+    ``files_dir`` are read from its CSV or JSON files instead.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, files_dir: str | None = None):
         self.spark = apply_recommended_conf(spark)
         self.source_dir = source_dir.rstrip("/")
         self.root = root.rstrip("/")
+        self.files_dir = files_dir
 
     # ------------------------------------------------------------ storage
 
@@ -173,10 +179,11 @@ class DailyLoad:
         table = f"raw_{entity.name}"
         if self._committed(table, day):
             return 0
-        extract = read_extract_table(self.spark, self.source_dir, entity.source_table).where(
-            F.col("extract_date") == F.lit(day)
-        )
-        rows = extract_rows(extract, entity)
+        if self.files_dir and path_exists(self.spark, f"{self.files_dir}/{entity.source_table}"):
+            extract = read_source_files(self.spark, self.files_dir, entity)
+        else:
+            extract = read_extract_table(self.spark, self.source_dir, entity.source_table)
+        rows = extract_rows(extract.where(F.col("extract_date") == F.lit(day)), entity)
         if rows.isEmpty():
             return None
         land_raw(stamp_ingest(rows, entity, run_ts), path)
@@ -225,7 +232,7 @@ class DailyLoad:
         for dimension, entity in BY_DIMENSION.items():
             d = self.dimension(dimension, day)
             if d is None:
-                d = _empty_dimension(self.spark, self.source_dir, entity)
+                d = _empty_dimension(self.spark, entity)
             dims[dimension] = d
         return dims
 
@@ -316,9 +323,9 @@ class DailyLoad:
         return self.spark.createDataFrame(rows, "table_name string, row_count long, current_rows long")
 
 
-def _empty_dimension(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:
+def _empty_dimension(spark: SparkSession, entity: Entity) -> DataFrame:
     """A dimension with no versions, typed like a built one."""
-    rows = extract_rows(read_extract_table(spark, source_dir, entity.source_table).limit(0), entity)
+    rows = spark.createDataFrame([], StructType(entity.raw_schema.fields).add("extract_date", "date"))
     return scd2.merge_day(None, cleaning.stage(rows, entity), entity, dt.date(1970, 1, 1))[0]
 
 

@@ -13,9 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelhouse.operators.profiling import profile_landed
 from parcelhouse.schemas import CUSTOMERS, DELIVERIES, DRIVERS, PACKAGES, ROUTES, VEHICLES, WAREHOUSES, Entity
 from parcelhouse.session import apply_recommended_conf, scratch_path
-from parcelhouse.sources.extracts import extract_rows, read_extract_table
+from parcelhouse.sources.extracts import extract_rows, read_extract_table, read_source_files
 from parcelhouse.sources.raw import land_raw, read_raw, stamp_ingest
 
 
@@ -58,3 +59,16 @@ def ingest_warehouses_db(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_deliveries_db(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_entity(spark, source_dir, DELIVERIES)
+
+
+def land_files(spark: SparkSession, files_dir: str, raw_root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Land a folder of CSV feeds and JSON documents in the raw layer,
+    ``<raw_root>/<entity>``, and profile every landed column by date."""
+    apply_recommended_conf(spark)
+    profile = None
+    for entity in (CUSTOMERS, DRIVERS, VEHICLES, PACKAGES):
+        path = f"{raw_root}/{entity.name}"
+        land_raw(stamp_ingest(extract_rows(read_source_files(spark, files_dir, entity), entity), entity, run_ts), path)
+        columns = profile_landed(read_raw(spark, path, entity), entity)
+        profile = columns if profile is None else profile.unionByName(columns)
+    return profile

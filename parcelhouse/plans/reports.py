@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelhouse.operators import approx, facts, marts, models, reports, views
+from parcelhouse.operators import approx, facts, marts, models, planning, reconciliation, reports, views
 from parcelhouse.plans.warehouse import Warehouse, warehouse
 from parcelhouse.schemas import ALL_ENTITIES, DELIVERIES, PACKAGES
+from parcelhouse.sources.storage import write_table
 
 
 # ------------------------------------------------------------------- fact
@@ -109,6 +111,30 @@ def resource_utilization(spark: SparkSession, source_dir: str, shift_hours: floa
     return views.resource_utilization(wh.fact(), wh.dimension("driver"), wh.dimension("vehicle"), shift_hours)
 
 
+def fleet_peak_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles on the road at once per type and date, against the fleet."""
+    wh = warehouse(spark, source_dir)
+    return planning.fleet_peak_demand(wh.fact(), wh.dimension("vehicle"))
+
+
+def delivery_volume_forecast(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 12, 3)) -> DataFrame:
+    """Expected deliveries per warehouse for the four weeks after ``as_of``.
+    The error of the forecast made four weeks earlier is stored beside the
+    warehouse's models."""
+    wh = warehouse(spark, source_dir)
+    volumes = planning.daily_volumes(wh.fact(), wh.dimension("warehouse")).where(F.col("day") <= F.lit(as_of))
+    write_table(planning.forecast_error(volumes, as_of), f"{wh.root}/models/delivery_volume_error/as_of={as_of}")
+    return planning.forecast_volumes(volumes, as_of).drop("baseline")
+
+
+def mart_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each mart's revenue against the fact's, with what explains the gap."""
+    wh = warehouse(spark, source_dir)
+    return reconciliation.revenue_reconciliation(
+        wh.fact(), wh.dims(), wh.mart_delivery(), wh.mart_customer(), wh.mart_resource(), wh.mart_financial()
+    )
+
+
 # ---------------------------------------------------------------- reports
 
 def warehouse_daily_throughput(spark: SparkSession, source_dir: str) -> DataFrame:

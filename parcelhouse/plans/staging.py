@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelhouse.operators import cleaning
 from parcelhouse.plans.warehouse import warehouse
 from parcelhouse.schemas import ALL_ENTITIES, CUSTOMERS, DELIVERIES, DRIVERS, PACKAGES, ROUTES, VEHICLES, WAREHOUSES, Entity
+from parcelhouse.sources.layouts import read_conformed
 
 
 def staged_table(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:
@@ -57,3 +58,8 @@ def staging_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     parts = [cleaning.quarantine(wh.extract(e), e) for e in ALL_ENTITIES]
     return reduce(DataFrame.unionByName, parts)
+
+
+def stage_as_received(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """The staging table of extracts stored in the layouts they came in."""
+    return cleaning.staged_output(cleaning.stage(read_conformed(spark, path, entity), entity), entity)

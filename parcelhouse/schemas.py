@@ -67,6 +67,7 @@ class Entity:
     phone_rule: bool = False
     untracked: tuple[str, ...] = ()  # staged columns a dimension does not track
     derived: tuple[tuple[str, str], ...] = ()  # (column, placed after) added when a version opens
+    defaults: dict[str, object] = field(default_factory=dict)  # raw values of columns an extract lacks; others are null
 
     @property
     def raw_columns(self) -> list[str]:
@@ -116,6 +117,7 @@ CUSTOMERS = Entity(
     email_rule=True,
     phone_rule=True,
     untracked=("registration_date",),
+    defaults={"is_active": "true"},
     derived=(("age", "date_of_birth"),),
 )
 
@@ -169,6 +171,7 @@ VEHICLES = Entity(
         "insurance_expiry": parse_date_text,
     },
     derived=(("vehicle_age", "manufacture_year"),),
+    defaults={"gps_installed": False},
 )
 
 PACKAGES = Entity(
@@ -190,6 +193,7 @@ PACKAGES = Entity(
         **{c: (lambda c: to_decimal(c, 10)) for c in ("weight_kg", "length_cm", "width_cm", "height_cm", "volume_cm3")},
         "insurance_value": lambda c: to_decimal(c, 15),
     },
+    defaults={"fragile": False, "hazardous": False, "temperature_control": False},
 )
 
 ROUTES = Entity(
@@ -209,6 +213,7 @@ ROUTES = Entity(
         "average_time_min": lambda c: to_decimal(c, 10),
         "toll_required": parse_flag,
     },
+    defaults={"toll_required": 0},
 )
 
 WAREHOUSES = Entity(
@@ -251,6 +256,7 @@ DELIVERIES = Entity(
         **{c: (lambda c: to_decimal(c, 15)) for c in _MONEY},
         **{c: parse_flag for c in _FLAGS},
     },
+    defaults={c: 0 for c in _FLAGS},
 )
 
 DIMENSION_ENTITIES = (CUSTOMERS, DRIVERS, VEHICLES, ROUTES, PACKAGES, WAREHOUSES)

@@ -18,31 +18,40 @@ def read_extract_table(spark: SparkSession, folder: str, table: str) -> DataFram
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def _with_date(schema: StructType, extract_date: str | None) -> StructType:
+    """The schema to read: files of many dates lie in ``extract_date=`` folders."""
+    return schema if extract_date is not None else StructType(schema.fields + [StructField("extract_date", DateType(), True)])
+
+
 def read_csv_extract(spark: SparkSession, path: str, entity: Entity, extract_date: str | None = None) -> DataFrame:
     """Read CSV extract files with a header and the entity's all-text schema.
 
-    ``extract_date`` stamps the rows when the files belong to one day; without
-    it the files must sit in ``extract_date=yyyy-MM-dd`` folders.
+    Quoted values may hold commas, doubled quotes and line breaks; spaces
+    stay.  ``extract_date`` stamps the rows when the files belong to one day;
+    without it the files must sit in ``extract_date=yyyy-MM-dd`` folders.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("enforceSchema", True)
-    if extract_date is not None:
-        df = reader.schema(entity.raw_schema).csv(path)
-        return df.withColumn("extract_date", F.lit(extract_date).cast("date"))
-    schema = StructType(entity.raw_schema.fields + [StructField("extract_date", DateType(), True)])
-    return reader.schema(schema).csv(path)
-
-
-def document_schema(entity: Entity, envelope: list[StructField]) -> StructType:
-    """Schema of a JSON document whose ``entity.nested`` array holds the rows."""
-    return StructType(envelope + [StructField(entity.nested, ArrayType(entity.raw_schema), True)])
-
-
-def read_json_documents(spark: SparkSession, path: str, schema: StructType, extract_date: str | None = None) -> DataFrame:
-    """Read multi-line JSON documents (one document per file) with a schema."""
-    df = spark.read.option("multiLine", True).schema(schema).json(path)
-    if extract_date is not None:
-        df = df.withColumn("extract_date", F.lit(extract_date).cast("date"))
-    return df
+    df = spark.read.schema(_with_date(entity.raw_schema, extract_date)).csv(
+        path, header=True, multiLine=True, quote='"', escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+    return df if extract_date is None else df.withColumn("extract_date", F.lit(extract_date).cast("date"))
+
+
+def read_json_documents(spark: SparkSession, path: str, entity: Entity, extract_date: str | None = None) -> DataFrame:
+    """Read JSON documents, one per file over any number of lines, whose
+    ``entity.nested`` array holds the rows.  A document that cannot be parsed
+    fails the read, so that no date lands in part."""
+    rows = StructType([StructField(entity.nested, ArrayType(entity.raw_schema), True)])
+    df = spark.read.schema(_with_date(rows, extract_date)).json(path, multiLine=True, mode="FAILFAST")
+    return df if extract_date is None else df.withColumn("extract_date", F.lit(extract_date).cast("date"))
+
+
+def read_source_files(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """An entity's source files in
+    ``<folder>/<source table>/extract_date=<yyyy-MM-dd>``: JSON documents for
+    nested entities, CSV for the others."""
+    read = read_csv_extract if entity.nested is None else read_json_documents
+    return read(spark, f"{folder.rstrip('/')}/{entity.source_table}", entity)
 
 
 def read_jdbc_extract(
