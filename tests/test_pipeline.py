@@ -144,3 +144,14 @@ def test_fact_accounting_balances(spark, data_dir):
     daily_rev = wh.mart_delivery().agg(F.sum("total_revenue")).first()[0]
     fact_rev = wh.fact().agg(F.sum("total_delivery_cost")).first()[0]
     assert daily_rev == fact_rev
+
+
+def test_daily_load_reads_source_files(spark, few_days, tmp_root):
+    src, dates = few_days
+    feed = spark.read.parquet(f"{src}/customer_feed.parquet")
+    feed.write.partitionBy("extract_date").csv(f"{tmp_root}/files/customer_feed", header=True, quoteAll=True, escape='"',
+                                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    loader = daily.DailyLoad(spark, src, f"{tmp_root}/warehouse", files_dir=f"{tmp_root}/files")
+    loader.run(dates[0])
+    from_table = Warehouse(spark, src, root=f"{tmp_root}/bulk", until=dates[0]).dimension("customer")
+    assert _canon(loader.dimension("customer", dates[0])) == _canon(from_table)
