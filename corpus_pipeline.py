@@ -32,7 +32,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents repeated as the sources' target weights ask."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, vocabulary())
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.common import own_name, store, text_or_empty
+from parcelhouse.llm.common import own_name, store
+from parcelhouse.llm.tokens import token_count
 
 ROWS_PER_BUCKET = 5_000
 
@@ -107,17 +108,13 @@ def mix(docs: DataFrame, size: Column, source: str = "source", most_passes: floa
     return kept.join(placed, F.col(row) == F.col("_at")).select(*docs.columns, "epoch", "block", "position")
 
 
-def words(text: str = "text") -> Column:
-    """A text's words as its size: blanks plus one."""
-    return F.regexp_count(text_or_empty(text), F.lit(r"\s+")) + 1
-
-
-def mixing_plan(docs: DataFrame, **options) -> DataFrame:
+def mixing_plan(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
     """Where each document comes in the mix: ``doc_id, source, size, epoch,
-    block, position``, one row for each time that it is read."""
-    return mix(docs.select("doc_id", "source", words().cast("long").alias("size")), F.col("size"), **options)
+    block, position``, one row for each time that it is read.  ``size`` is its
+    number of tokens, the end id included."""
+    return mix(docs.select("doc_id", "source", token_count(tokenizer).alias("size")), F.col("size"), **options)
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
     """The documents of the mix, repeated as often as they are read."""
-    return mix(docs, words(), **options).select(*docs.columns)
+    return mix(docs, token_count(tokenizer), **options).select(*docs.columns)

@@ -71,4 +71,4 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order in which documents are read at the mix's source weights."""
-    return mixing.mixing_plan(read_table(spark, source_dir, "documents"))
+    return mixing.mixing_plan(read_table(spark, source_dir, "documents"), vocabulary())

@@ -16,6 +16,10 @@ import os
 
 import numpy as np
 import regex
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from parcelhouse.llm.common import text_or_empty
 
 CACHED_WORDS = 700_000
 
@@ -110,3 +114,12 @@ class TextEncoder:
 def text_encoder(path: str) -> TextEncoder:
     """One encoder per worker process and vocabulary file."""
     return TextEncoder(path)
+
+
+def token_count(tokenizer: str, text: str = "text") -> Column:
+    """Tokens of a text with its end id; null counts as empty, so it has 1."""
+    @F.udf("long", useArrow=True)
+    def count(value):
+        return len(text_encoder(tokenizer).encode(value)) // 4 + 1
+
+    return count(text_or_empty(text))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from odd_texts import prose
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from parcelhouse.llm import mixing, quality, secrets, vectors
 
@@ -76,7 +77,7 @@ def test_exponent_meets_its_targets():
     assert mixing.find_exponent({"a": 5}, 2.0) == 0
 
 
-def test_mix_keeps_all_rows_and_weights(spark, docs, no_docs):
+def test_mix_keeps_all_rows_and_weights(spark, docs, no_docs, vocabulary):
     table = spark.range(3000).select("id", F.when(F.col("id") < 2700, "big").otherwise("small").alias("source"), F.lit(7).alias("epochs"))
     rows = mixing.mix(table, F.lit(10), most_passes=2.5, blocks=10).collect()
     times = Counter(r["id"] for r in rows)
@@ -84,6 +85,18 @@ def test_mix_keeps_all_rows_and_weights(spark, docs, no_docs):
     assert sum(times[i] for i in range(2700, 3000)) == pytest.approx(750, abs=1)
     small = Counter(r["block"] for r in rows if r["source"] == "small")
     assert all(abs(small[b] - 75) <= 1 for b in range(10))
-    mixed = mixing.mixed_documents(docs)
+    mixed = mixing.mixed_documents(docs, vocabulary)
     assert mixed.columns == docs.columns and mixed.count() >= docs.count()
-    assert mixing.mixed_documents(no_docs).count() == 0
+    assert mixing.mixed_documents(no_docs, vocabulary).count() == 0
+
+
+def test_sources_weigh_what_their_tokens_say(spark, vocabulary):
+    spaced, unspaced = "one two three four", "\u6771\u4eac\u90fd\u306e\u5929\u6c17" * 200
+    rows = [(i, "spaced", spaced) for i in range(40)] + [(i, "unspaced", unspaced) for i in range(40, 44)] + [(44, "spaced", None)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = mixing.mixing_plan(table, vocabulary).collect()
+    encoder = Tokenizer.from_file(vocabulary)
+    assert {r["doc_id"]: r["size"] for r in got} == {i: len(encoder.encode(t or "", add_special_tokens=False).ids) + 1 for i, _, t in rows}
+    times = Counter(r["doc_id"] for r in got)
+    assert {times[i] for i in range(40, 44)} == {1}  # the larger source by far, though it has no blanks
+    assert sum(times[i] for i in (*range(40), 44)) > 41
