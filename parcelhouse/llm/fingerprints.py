@@ -6,9 +6,11 @@ removing a paragraph adds or subtracts its vector.  A vector has two parts:
 
 * 8 lanes modulo 2^64 from a cryptographic hash of the paragraph: two texts
   agree there only if they hold the same paragraphs equally often;
-* 256 lanes modulo 2^16 in which each run of 16 bytes inside the paragraph
+* 256 lanes modulo 2^32 in which each run of 16 bytes inside the paragraph
   counts +1 or -1 in one lane: their cosine estimates how much two texts
-  share, with a standard error of about 0.06.
+  share, with a standard error of about 0.06.  A shorter paragraph counts
+  once as a whole.  Blank ones do not count, as they would make texts alike
+  that share nothing else.  No text is long enough to overflow a lane.
 """
 
 from __future__ import annotations
@@ -58,9 +60,12 @@ def _run_lanes(data: bytes) -> np.ndarray:
 def fingerprint(text: str) -> Fingerprint:
     """Fingerprint of a whole text; the empty text has one empty paragraph."""
     data = text.encode("utf-8", "surrogatepass")
-    digests = b"".join([hashlib.blake2b(p).digest() for p in data.split(b"\n")])
-    exact = np.frombuffer(digests, "<u8").reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint64)
-    return exact, _run_lanes(data).astype(np.uint16)
+    paragraphs = data.split(b"\n")
+    hashes = np.frombuffer(b"".join([hashlib.blake2b(p).digest() for p in paragraphs]), "<u8").reshape(-1, EXACT_LANES)
+    short = hashes[[0 < len(p) < RUN for p in paragraphs], 0] >> np.uint64(55)
+    whole = np.bincount(short.astype(np.int64), minlength=2 * LANES)
+    lanes = _run_lanes(data) + whole[:LANES] - whole[LANES:]
+    return hashes.sum(axis=0, dtype=np.uint64), lanes.astype(np.uint32)
 
 
 def combine(a: Fingerprint, b: Fingerprint, sign: int = 1) -> Fingerprint:
@@ -69,14 +74,14 @@ def combine(a: Fingerprint, b: Fingerprint, sign: int = 1) -> Fingerprint:
 
 
 def to_text(f: Fingerprint) -> str:
-    return f[0].astype(">u8").tobytes().hex() + f[1].astype(">u2").tobytes().hex()
+    return f[0].astype(">u8").tobytes().hex() + f[1].astype(">u4").tobytes().hex()
 
 
 def likeness(a: Fingerprint, b: Fingerprint) -> float:
     """1 for equal multisets of paragraphs; else the estimated cosine, 0 to 1."""
     if np.array_equal(a[0], b[0]):
         return 1.0
-    x, y = (f[1].astype(np.int16).astype(np.float64) for f in (a, b))
+    x, y = (f[1].astype(np.int32).astype(np.float64) for f in (a, b))
     size = np.sqrt((x @ x) * (y @ y))
     return float(min(1.0, max(0.0, x @ y / size))) if size else 0.0
 

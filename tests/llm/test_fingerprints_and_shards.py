@@ -16,6 +16,15 @@ def test_fingerprints_ignore_order_and_follow_edits():
     assert fingerprints.to_text(whole) != fingerprints.to_text(fingerprints.fingerprint("\n".join([a, b, b, c])))
 
 
+def test_short_lines_and_frequent_runs_count_towards_likeness():
+    near = lambda a, b: fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
+    words = [f"word {i}" for i in range(400)]
+    assert 0.35 < near("\n".join(words[:200]), "\n".join(words[100:300])) < 0.65
+    assert near("\n".join(words[:200]), "\n".join(words[200:])) < 0.25
+    assert near("a" * 40_000, "a" * 20_000) > 0.99
+    assert near("\n" * 50 + words[0], "\n" * 50 + words[1]) < 0.01  # blank lines are nothing in common
+
+
 def test_runs_do_not_depend_on_chunks(monkeypatch):
     text = prose(9, 900)
     whole = fingerprints.to_text(fingerprints.fingerprint(text))
