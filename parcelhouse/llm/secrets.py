@@ -4,7 +4,8 @@ Patterns find candidates; the corpus says what they are.  A candidate's hash
 is counted over distinct repositories and owners: values that many owners
 carry are copied examples, values that one or few owners have look live.
 Long mixed tokens without any telling context count as credentials only if
-a single owner has them.
+they read like chance, not like words and numbers (as web addresses and
+hyphenated names do), and a single owner has them.
 """
 
 from __future__ import annotations
@@ -25,9 +26,44 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 
+# Words at either end of an address's path, which stay when a token in it goes.
+_PATH = re.compile(r"(?:[A-Za-z][a-z]{2,}/)*(.+?)(?:/[A-Za-z][a-z]{2,})*")
+#: The commonest pairs of letters in European languages.
+_PAIRS = frozenset("""
+    th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld
+    ur ne ro ll me io li ri ic ns co ec ce om us ee wa ma el ta la ho ut em di ch no so ot sh tr ac rs pe un ul ca lo
+    ge ss ad ir ie ol id ai po pr mo ct ke ow il ly ni ts wh am ag im ay fo ev be ab ap av bl op os sc sp su tu ty up
+    do ex go vi ck rt rd rn ue ei qu da na mi fi ia nc""".split())
+
 _SPAN = "struct<start:int, end:int, kind:int, value:bigint>"
 
 
+def reads_like_chance(value: str) -> bool:
+    """Whether some 16 characters or more change between cases and digits, or
+    pair letters, as words and numbers do not.
+
+    Odd pairs add to a running score and ordinary ones take from it.  Rare
+    pairs of small letters count neither way, as some languages are full of
+    them, nor do rare pairs that start a word, pairs of digits or pairs with a
+    mark.
+    """
+    score = start = 0
+    for at, (a, b) in enumerate(zip(value, value[1:], strict=False)):
+        if not (a.isalnum() and b.isalnum()) or a.isdigit() and b.isdigit():
+            continue
+        if (a + b).lower() in _PAIRS and not (a.islower() and b.isupper()):
+            score -= 1
+            if score <= 0:
+                score = 0
+        elif not (b.islower() and (a.islower() or not value[at - 1:at].isalnum())):
+            if not score:
+                start = at
+            score += 1
+            if score >= 6 and at + 2 - start >= 16:
+                return True
+    return False
+
+
 def find_spans(text: str) -> list[tuple[int, int, int, int]]:
     """``(start, end, kind, hash of the value)`` by start, then kind.
 
@@ -41,8 +77,9 @@ def find_spans(text: str) -> list[tuple[int, int, int, int]]:
     for m in _TOKEN.finditer(text):
         value = m[0]
         if value.lower() != value and value.upper() != value and any(c.isdigit() for c in value):
-            if not any(s < m.end() and m.start() < e for s, e, _, _ in known):
-                found.append((m.start(), m.end(), 3, value))
+            if not any(s < m.end() and m.start() < e for s, e, _, _ in known) and reads_like_chance(value):
+                start, end = _PATH.fullmatch(value).span(1)
+                found.append((m.start() + start, m.start() + end, 3, value[start:end]))
     return [(s, e, k, xxhash.xxh64_intdigest(v) - (1 << 63)) for s, e, k, v in sorted(found)]
 
 

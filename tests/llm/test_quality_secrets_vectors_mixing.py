@@ -34,6 +34,23 @@ def test_spans_of_a_text(text, expected):
     assert [s[:3] for s in secrets.find_spans(text)] == expected
 
 
+@pytest.mark.parametrize("text", [
+    "https://en.wikipedia.org/wiki/2024_United_States_presidential_election", "Mercedes-Benz-E-Class-W213-2020-AMG",
+    "https://shop.example/Some-Product-Name-B08N5WRWNW/with-free-delivery", "getElementsByClassName2AndTagName",
+])
+def test_addresses_and_names_are_no_tokens(text):
+    assert secrets.find_spans(text) == []
+
+
+@pytest.mark.parametrize(("text", "token"), [  # made up for the test
+    ("see qT7xK9mQ2zR7tW5yL1pN8vC4 here", "qT7xK9mQ2zR7tW5yL1pN8vC4"),
+    ("ghp_16C7e42F292c6912E7710c838347Ae178B4a", "ghp_16C7e42F292c6912E7710c838347Ae178B4a"),
+    ("https://host.example/services/aB3xK9mQ2zR7/tW5yL1pN8vC4/send", "aB3xK9mQ2zR7/tW5yL1pN8vC4"),
+])
+def test_tokens_that_read_like_chance_are_found(text, token):
+    assert [(text[s:e], k) for s, e, k, _ in secrets.find_spans(text)] == [(token, 3)]
+
+
 def test_owners_tell_examples_from_live_values(spark, docs, no_docs):
     rows = [(i, f"src{i}", f"copied {KEY} here") for i in range(6)] + [(9, "src1", f"token = {HEX} and {HEX}"), (10, None, None)]
     table = spark.createDataFrame(rows, "doc_id long, source string, text string")
