@@ -10,11 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.llm import fingerprints, mixing, packing, quality, repeats, secrets, sharding, simhash, token_files, vectors
+from parcelhouse.llm import (
+    clustering, divergence, fingerprints, mixing, packing, quality, repeats, secrets, sharding, simhash, token_files, urls, vectors,
+)
 from parcelhouse.llm.common import read_table
 from parcelhouse.session import scratch_path
 
 VOCABULARY = "byte_bpe_50k.json"
+SITE_RULES = [
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+]
 
 
 def vocabulary() -> str:
@@ -72,3 +81,18 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order in which documents are read at the mix's source weights."""
     return mixing.mixing_plan(read_table(spark, source_dir, "documents"), vocabulary())
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pages to allow or block, by the site rules and their addresses."""
+    return urls.judge_addresses(read_table(spark, source_dir, "pages"), SITE_RULES)
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and in which terms."""
+    return divergence.divergence_report(read_table(spark, source_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters."""
+    return clustering.cluster_vectors(read_table(spark, source_dir, "embeddings"))
