@@ -173,12 +173,12 @@ def term_counts(docs: DataFrame, least_documents: int = 10) -> tuple[DataFrame,
     number in the language."""
     blocks = store(count_chunks(docs), "chunk-counts")
     parts = blocks.drop("chunks").groupBy("block")
-    counted = store(
-        chunk_terms(blocks).groupBy("block").cogroup(parts).applyInArrow(
-            _count_block, "lang string, term binary, documents long, counts array<struct<source:string,n:long>>"), "term-counts")
-    kept = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents)
+    counted = chunk_terms(blocks).groupBy("block").cogroup(parts).applyInArrow(
+        _count_block, "lang string, term binary, documents long, counts array<struct<source:string,n:long>>")
+    # One shuffle by term serves the limit and the sums: a term has a row for each block.
     counts = store(
-        counted.join(kept.select("lang", "term"), ["lang", "term"], "left_semi")
+        counted.withColumn("documents", F.sum("documents").over(Window.partitionBy("lang", "term")))
+        .where(F.col("documents") >= least_documents)
         .select("lang", F.explode("counts").alias("count"), "term")
         .groupBy("lang", "count.source", "term").agg(F.sum("count.n").alias("n")), "source-terms")
     occurring = blocks.select(F.explode("groups").alias("group")).select("group.lang", "group.source").distinct()
