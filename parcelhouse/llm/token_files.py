@@ -131,8 +131,12 @@ def decode_blocks(data: np.ndarray, start_bits: np.ndarray, sizes: np.ndarray, t
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id, ids``: the ids of each whole text and ``end_id``, as
-    little-endian unsigned 16-bit numbers (vocabularies hold at most 65,536
-    ids).  Null text counts as empty."""
+    little-endian unsigned 16-bit numbers.  Null text counts as empty.  A
+    vocabulary with more than 65,536 ids raises an error."""
+    size = text_encoder(tokenizer).tokenizer.get_vocab_size()
+    if max(size - 1, end_id) >= 1 << 16:
+        raise ValueError(f"{size} ids do not fit 16 bits")
+
     def encode(batches):
         encoder = text_encoder(tokenizer)
         for batch in batches:
@@ -208,8 +212,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     (
         tokens.select("doc_id", "ids", "row")
+        .repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")  # samples the stored ids
         .mapInArrow(encode, f"doc_id {kind}, row long, n_tokens long, checkpoints binary, bits binary")
-        .repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
         .select("doc_id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("position"),
                 "n_tokens", "checkpoints", "bits")
         .write.option("compression", "uncompressed").option("parquet.enable.dictionary", "false").parquet(f"{path}/ids")
