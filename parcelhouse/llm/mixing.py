@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.common import own_name, store
+from parcelhouse.llm.common import own_name, store, with_places
 from parcelhouse.llm.tokens import token_count
 
 ROWS_PER_BUCKET = 5_000
@@ -65,47 +65,65 @@ def find_exponent(tokens: dict, most_passes: float | None = None, target_entropy
     return max(bounds) if len(bounds) > 1 else 1.0
 
 
-def mix(docs: DataFrame, size: Column, source: str = "source", most_passes: float = 2.0, target_entropy: float | None = None, blocks: int = 64, seed: int = 3) -> DataFrame:
-    """The rows of ``docs`` in the mix, with ``epoch``, ``block`` and ``position``.
+def mix(docs: DataFrame, size: Column, source: str = "source", **options) -> DataFrame:
+    """The rows of ``docs`` in the mix, with ``epoch``, ``block`` and
+    ``position`` (:func:`order_of_mix`); earlier columns of these names are
+    replaced.  ``size`` gives a row's tokens."""
+    places = ("epoch", "block", "position")
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in places]
+    return _in_mix(docs, size, source, None, **options).select(*kept, *places)
 
-    ``size`` gives a row's tokens (at least 1).  ``position`` orders the rows
-    of a block.  Each row occurs once per full pass over its source, and a
-    last part-pass takes the first rows of its permutation.  Rows of a null
-    source are a source of their own.
+
+def _in_mix(docs: DataFrame, size: Column, source: str, place: Column | None, **options) -> DataFrame:
+    sized = docs.withColumns({own_name(docs, "_size"): size}) if place is None else docs
+    rows = with_places(sized, place, "mix-input")
+    if place is None:
+        narrow = rows.select("place", F.col(f"doc.`{source}`").alias("source"), F.col(f"doc.`{sized.columns[-1]}`").alias("size"))
+    else:
+        narrow = docs.select(place.alias("place"), F.col(source).alias("source"), size.alias("size"))
+    return rows.join(order_of_mix(narrow, **options), "place")
+
+
+def order_of_mix(rows: DataFrame, most_passes: float = 2.0, target_entropy: float | None = None, blocks: int = 64, seed: int = 3) -> DataFrame:
+    """``place, epoch, block, position`` for each time that a row is read.
+
+    ``rows`` has ``place`` (different in every row), ``source`` and ``size``
+    in tokens, taken as at least 1.  ``position`` orders the rows of a block.
+    Each row occurs once per full pass over its source, and a last part-pass
+    takes the first rows of its permutation.  Rows of a null source are a
+    source of their own.
     """
-    row, tokens, group = (own_name(docs, n) for n in ("_row", "_tokens", "_source"))
-    kept = store(docs.withColumns({row: F.monotonically_increasing_id(), tokens: F.greatest(size.cast("long"), F.lit(1)), group: F.xxhash64(source)}), "mix-input")
-    per_source = kept.groupBy(group).agg(F.sum(tokens).alias("n"), F.count(F.lit(1)).alias("rows")).collect()  # one row per source
+    kept = store(rows.select("place", F.greatest(F.col("size").cast("long"), F.lit(1)).alias("tokens"), F.xxhash64("source").alias("source")), "mix-sizes")
+    per_source = kept.groupBy("source").agg(F.sum("tokens").alias("n"), F.count(F.lit(1)).alias("rows")).collect()  # one row per source
     if not per_source:
-        return docs.withColumns({"epoch": F.lit(0), "block": F.lit(0), "position": F.lit(0).cast("long")})
-    totals = {r[group]: r["n"] for r in per_source}
+        return kept.select("place", F.lit(0).alias("epoch"), F.lit(0).alias("block"), F.lit(0).cast("long").alias("position"))
+    totals = {r["source"]: r["n"] for r in per_source}
     times = passes(totals, find_exponent(totals, most_passes, target_entropy))
     plan = kept.sparkSession.createDataFrame(
-        [(r[group], int(r["n"]), float(times[r[group]]), int(r["rows"] // ROWS_PER_BUCKET + 1)) for r in per_source],
-        "_of long, _total long, _passes double, _buckets long")
+        [(r["source"], int(r["n"]), float(times[r["source"]]), int(r["rows"] // ROWS_PER_BUCKET + 1)) for r in per_source],
+        "source long, total long, passes double, buckets long")
 
     # A pass is a permutation by hash.  Running totals go bucket by bucket, so
     # a large source is summed in many tasks.
-    narrow = kept.select(group, row, tokens).join(F.broadcast(plan), F.col(group) == F.col("_of"))
-    order = F.pmod(F.xxhash64(F.lit(seed), "epoch", row), F.lit(1 << 62))
+    order = F.pmod(F.xxhash64(F.lit(seed), "epoch", "place"), F.lit(1 << 62))
     dealt = (
-        narrow.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil("_passes").cast("int") - 1)))
-        .withColumn("_order", order).withColumn("_bucket", F.floor(F.col("_order") / F.lit(float(1 << 62)) * F.col("_buckets")))
+        kept.join(F.broadcast(plan), "source")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil("passes").cast("int") - 1)))
+        .withColumn("order", order).withColumn("bucket", F.floor(F.col("order") / F.lit(float(1 << 62)) * F.col("buckets")))
     )
-    sums = dealt.groupBy(group, "epoch", "_bucket").agg(F.sum(tokens).alias("_sum"))
-    before = Window.partitionBy(group, "epoch").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select(group, "epoch", "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(group, "epoch", "_bucket").orderBy("_order", row).rowsBetween(Window.unboundedPreceding, -1)
-    read = F.col("epoch") * F.col("_total") + F.col("_start") + F.col("_within")
-    placed = (
-        dealt.withColumn("_within", F.coalesce(F.sum(tokens).over(within), F.lit(0)))
-        .join(starts, [group, "epoch", "_bucket"])
-        .withColumn("_done", read / (F.col("_total") * F.col("_passes")))  # how far the source has got, 0 to 1
-        .where("_done < 1")
-        .select(F.col(row).alias("_at"), "epoch", F.least(F.floor(F.col("_done") * blocks), F.lit(blocks - 1)).cast("int").alias("block"),
-                F.xxhash64(F.lit(seed + 1), "epoch", row).alias("position"))
+    sums = dealt.groupBy("source", "epoch", "bucket").agg(F.sum("tokens").alias("sum"))
+    before = Window.partitionBy("source", "epoch").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("source", "epoch", "bucket", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy("source", "epoch", "bucket").orderBy("order", "place").rowsBetween(Window.unboundedPreceding, -1)
+    read = F.col("epoch") * F.col("total") + F.col("start") + F.col("within")
+    return (
+        dealt.withColumn("within", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
+        .join(starts, ["source", "epoch", "bucket"])
+        .withColumn("done", read / (F.col("total") * F.col("passes")))  # how far the source has got, 0 to 1
+        .where("done < 1")
+        .select("place", "epoch", F.least(F.floor(F.col("done") * blocks), F.lit(blocks - 1)).cast("int").alias("block"),
+                F.xxhash64(F.lit(seed + 1), "epoch", "place").alias("position"))
     )
-    return kept.join(placed, F.col(row) == F.col("_at")).select(*docs.columns, "epoch", "block", "position")
 
 
 def mixing_plan(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
@@ -115,6 +133,8 @@ def mixing_plan(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
     return mix(docs.select("doc_id", "source", token_count(tokenizer).alias("size")), F.col("size"), **options)
 
 
-def mixed_documents(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
-    """The documents of the mix, repeated as often as they are read."""
-    return mix(docs, token_count(tokenizer), **options).select(*docs.columns)
+def mixed_documents(docs: DataFrame, tokenizer: str, place: Column | None = None, **options) -> DataFrame:
+    """The documents of the mix, repeated as often as they are read; readers
+    that need its order take it from :func:`mixing_plan`.  With a ``place``
+    (:func:`common.with_places`) no copy of the texts is stored."""
+    return _in_mix(docs, token_count(tokenizer), "source", place, **options).select(*[F.col(f"doc.`{c}`") for c in docs.columns])

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.common import own_name, store
+from parcelhouse.llm.common import store
 from parcelhouse.llm.tokens import text_encoder
 
 CAPACITY = 1024
@@ -174,13 +174,15 @@ def search(df: DataFrame, lengths: dict[int, int], capacity: int, islands: int =
 def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
-    Any other columns pass through; pieces with a null or impossible length
+    Any other columns pass through, but for earlier ones of these two names;
+    pieces with a null or impossible length
     raise an error, and repeated rows are separate pieces.  Offsets are
     gapless from 0 in each sequence.
     """
-    row, part, rank, first = (own_name(pieces, n) for n in ("_row", "_part", "_rank", "_first"))
-    stored = store(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
-    lengths = {r[0]: r[1] for r in stored.groupBy(length).count().collect()}  # at most `capacity` rows
+    stored = store(pieces.select(
+        F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("piece"), F.col(length).cast("long").alias("length"),
+        F.monotonically_increasing_id().alias("row")), "pieces")
+    lengths = {r[0]: r[1] for r in stored.groupBy("length").count().collect()}  # at most `capacity` rows
     if any(k is None or not 1 <= k <= capacity for k in lengths):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
     packing = search(stored, lengths, capacity)
@@ -193,29 +195,28 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
             used[size] += copies * times
             at += size * copies
         sequence += times
-    plan = stored.sparkSession.createDataFrame(slots, "_length long, _from long, _to long, _copies long, _sequence long, _at long")
+    plan = stored.sparkSession.createDataFrame(slots, "size long, from long, to long, copies long, sequence long, at long")
 
     # Number the pieces of each length: within a stored partition first, then
     # by the partitions before it, so a frequent length is nobody's single task.
-    numbered = stored.withColumn(part, F.shiftright(F.col(row), 33))
-    within = Window.partitionBy(length, part).orderBy(row)
-    before = Window.partitionBy(length).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    numbered = stored.withColumn("part", F.shiftright("row", 33))
+    within = Window.partitionBy("length", "part").orderBy("row")
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        numbered.groupBy(length, part).agg(F.count(F.lit(1)).alias("_n"))
-        .select(F.col(length).alias("_l"), F.col(part).alias("_p"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(first))
+        numbered.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
+        .select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     )
     ranked = (
-        numbered.withColumn(rank, F.row_number().over(within).cast("long") - 1)
-        .join(starts, (F.col(length) == F.col("_l")) & (F.col(part) == F.col("_p")))
-        .withColumn(rank, F.col(rank) + F.col(first))
+        numbered.withColumn("rank", F.row_number().over(within).cast("long") - 1).join(starts, ["length", "part"])
+        .withColumn("rank", F.col("rank") + F.col("first"))
     )
-    nth = F.col(rank) - F.col("_from")
+    nth = F.col("rank") - F.col("from")
     return (
-        ranked.join(F.broadcast(plan), (F.col(length) == F.col("_length")) & (F.col(rank) >= F.col("_from")) & (F.col(rank) < F.col("_to")))
+        ranked.join(F.broadcast(plan), (F.col("length") == F.col("size")) & (F.col("rank") >= F.col("from")) & (F.col("rank") < F.col("to")))
         .select(
-            *[F.col(c) for c in pieces.columns],
-            (F.col("_sequence") + F.call_function("div", nth, F.col("_copies"))).alias("sequence_id"),
-            (F.col("_at") + F.col(length) * (nth % F.col("_copies"))).alias("offset"),
+            *[F.col(f"piece.`{c}`") for c in pieces.columns if c.lower() not in ("sequence_id", "offset")],
+            (F.col("sequence") + F.call_function("div", nth, F.col("copies"))).alias("sequence_id"),
+            (F.col("at") + F.col("length") * (nth % F.col("copies"))).alias("offset"),
         )
     )
 

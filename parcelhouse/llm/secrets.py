@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import re
 
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.common import own_name, store, text_or_empty
+from parcelhouse.llm.common import store, text_or_empty
 
 KINDS = ("assign", "access", "hex", "token")
 BASE = KINDS[:3]
@@ -83,46 +82,49 @@ def find_spans(text: str) -> list[tuple[int, int, int, int]]:
     return [(s, e, k, xxhash.xxh64_intdigest(v) - (1 << 63)) for s, e, k, v in sorted(found)]
 
 
-def scan(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` and ``spans`` for every row; null text has none."""
-    # The texts go through Python alone; other columns stay beside them.
+def scan(text: Column) -> Column:
+    """The candidates in a text; null text has none."""
     @F.udf(f"array<{_SPAN}>", useArrow=True)
-    def run(text):
-        return find_spans(text)
+    def run(value):
+        return find_spans(value)
 
-    return docs.select(*keep, run(text_or_empty()).alias("spans"))
+    return run(text_or_empty(text))
 
 
-def ownership(found: DataFrame, repository: str, owner: str) -> DataFrame:
+def ownership(found: DataFrame) -> DataFrame:
     """``value, owners, repositories``: how many distinct owners and
     repositories carry each candidate.  Null owners count as one owner."""
-    value = found.select(F.explode("spans.value").alias("value"), F.col(repository).alias("repository"), F.col(owner).alias("owner"))
+    value = found.select(F.explode("spans.value").alias("value"), "repository", "owner")
     by_owner = value.distinct().groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     return by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = 5) -> DataFrame:
-    """The rows of ``docs`` (columns beside ``text``) with ``spans``.
+def judge(found: DataFrame, example_owners: int = 5, example_repositories: int = 50) -> DataFrame:
+    """``row, spans`` of the rows of ``found`` (``row, repository, owner,
+    spans``) that have any.
 
-    A span has ``start, end, kind, owners, repositories, live``; ``live`` is
-    false for values that at least ``example_owners`` owners carry.  Tokens
-    without context stay only where a single owner has them.
+    A span has ``start, end, kind, owners, repositories, live``.  Values that
+    many owners or very many repositories carry are copied examples, all
+    others are ``live``.  Tokens without context stay only where a single
+    owner has them.
     """
-    row = own_name(docs, "_row")
-    others = [c for c in docs.columns if c != "text"]
-    marked = docs.withColumn(row, F.monotonically_increasing_id())
-    found = store(scan(marked, [*others, row]), "secret-candidates")
-    counts = ownership(found.where(F.size("spans") > 0), repository, owner)
-    each = found.select(row, F.explode("spans").alias("span"))
-    judged = (
-        each.join(counts, F.col("span.value") == F.col("value"))
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
+    return (
+        found.select("row", F.explode("spans").alias("span")).join(ownership(found), F.col("span.value") == F.col("value"))
         .where(f"span.kind < {len(BASE)} or owners = 1")
-        .groupBy(row).agg(F.sort_array(F.collect_list(F.struct(
-            F.col("span.start").alias("start"), F.col("span.end").alias("end"), F.col("span.kind").alias("kind"),
-            "owners", "repositories", (F.col("owners") < example_owners).alias("live")))).alias("spans"))
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("span.start", "span.end", "span.kind", "owners", "repositories", live.alias("live")))).alias("spans"))
     )
-    return found.drop("spans").join(judged, row, "left").withColumn(
-        "spans", F.coalesce("spans", F.array().cast(judged.schema["spans"].dataType))).drop(row)
+
+
+def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", **limits) -> DataFrame:
+    """The rows of ``docs`` (columns beside ``text``) with ``spans`` as
+    :func:`judge` finds them; an earlier column of that name is replaced."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "spans")])
+    found = store(docs.select(
+        others.alias("doc"), F.monotonically_increasing_id().alias("row"), F.col(repository).alias("repository"), F.col(owner).alias("owner"),
+        scan(F.col("text")).alias("spans")), "secret-candidates")
+    judged = judge(found.where(F.size("spans") > 0), **limits)
+    return found.drop("spans").join(judged, "row", "left").select("doc.*", F.coalesce("spans", F.array().cast(judged.schema["spans"].dataType)).alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:
@@ -144,28 +146,31 @@ def secret_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+def mask_secrets(docs: DataFrame, mask: str = "[secret]", **limits) -> DataFrame:
     """The documents with live-looking credentials replaced by ``mask``.
 
     Overlapping spans are replaced once; ``n_chars``, where present, follows
-    the new text.  Copied examples and all other text stay as they are.
+    the new text.  Copied examples and all other text stay as they are, null
+    text stays null, and each repeated row is a repository of its own.
+    Documents without candidates are stored once and never shuffled.
     """
-    row = own_name(docs, "_row")
-    kept = store(docs.withColumn(row, F.monotonically_increasing_id()), "secret-input")
-    owner = "source" if "source" in docs.columns else row
-    live = (
-        find_secrets(kept.select(row, "text", *([owner] if owner != row else [])), row, owner)
-        .select(F.col(row).alias("_of"), F.filter("spans", lambda s: s["live"]).alias("_live")).where(F.size("_live") > 0)
-    )
+    owner = F.col("source") if "source" in docs.columns else F.lit(None)
+    rows = store(docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"),
+        owner.alias("owner"), scan(F.col("text")).alias("spans")), "secret-input")
+    found = F.size("spans") > 0
+    live = judge(rows.where(found).select("row", F.col("row").alias("repository"), "owner", "spans"), **limits).select(
+        "row", F.filter("spans", lambda s: s["live"]).alias("live"))
     # Walk the spans by start: copy the text before each, then the mask.
-    step = F.aggregate(
-        "_live", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
+    text = F.col("doc.text")
+    masked = F.aggregate(
+        "live", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
         lambda acc, s: F.when(s["start"] < acc["at"], F.struct(acc["done"].alias("done"), F.greatest(acc["at"], s["end"]).alias("at"))).otherwise(
-            F.struct(F.concat(acc["done"], F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)).alias("done"), s["end"].alias("at"))),
-        lambda acc: F.concat(acc["done"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    joined = kept.join(live, F.col(row) == F.col("_of"), "left")
-    changed = {"text": F.when(F.col("_live").isNotNull(), step).otherwise(F.col("text"))}
-    masked = joined.withColumns(changed)
+            F.struct(F.concat(acc["done"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)).alias("done"), s["end"].alias("at"))),
+        lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
+    some = F.size(F.coalesce("live", F.array())) > 0
+    doc = F.col("doc").withField("text", masked)
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("_live").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return masked.select(*docs.columns)
+        doc = doc.withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))
+    changed = rows.where(found).select("row", "doc").join(live, "row", "left").select(F.when(some, doc).otherwise(F.col("doc")).alias("doc"))
+    return rows.where(~found).select("doc.*").union(changed.select("doc.*"))

@@ -19,10 +19,10 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.common import own_name, store
+from parcelhouse.llm.common import store, with_places
 from parcelhouse.llm.components import connected_components
 
 BITS = 64
@@ -174,12 +174,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The documents without near-duplicates: of each group, the row with the
-    smallest id (null ids last, then the smallest text hash) stays."""
-    row, group = own_name(docs, "_row"), own_name(docs, "_group")
-    marked = docs.withColumn(row, F.struct(F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.monotonically_increasing_id()))
-    keyed = store(marked, "dedup-input")
-    found = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"), shingle, radius)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(group))
-    return keyed.join(first, F.col(row) == F.col(group), "left_semi").select(*docs.columns)
+def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 2, place: Column | None = None) -> DataFrame:
+    """The documents without near-duplicates, columns unchanged: of each group
+    the row with the smallest id stays, rows without an id last.  Rows that
+    share an id go by ``place`` (:func:`common.with_places`)."""
+    rows = with_places(docs, place, "dedup-input")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("none"), F.col("doc.doc_id").alias("id"), "place")
+    found = near_duplicates(rows.select(key.alias("doc_id"), F.col("doc.text").alias("text")), shingle, radius)
+    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id.place")
+    return rows.join(first, "place", "left_semi").select("doc.*")

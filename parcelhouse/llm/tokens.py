@@ -6,6 +6,9 @@ space-led words in order.  Most words of a corpus repeat; each worker keeps
 the ids of words it has seen (up to ``CACHED_WORDS``) and asks the tokenizer
 only for new ones.  Texts with runs of white space, and vocabularies of
 another kind, go to the tokenizer whole.
+
+Letters that a later Unicode version added may be none to the tokenizer yet,
+so words with characters younger than Unicode 3.2 are left to it, too.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 import functools
 import json
 import os
+import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import regex
@@ -34,6 +39,10 @@ def _visible_bytes() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def _is_young(text: str) -> bool:
+    return not text.isascii() and any(unicodedata.ucd_3_2_0.category(c) == "Cn" for c in text)
+
+
 class _Irregular(Exception):
     """A piece whose ids depend on the white space around it."""
 
@@ -59,14 +68,16 @@ class _Parts(dict):
 class _Words(dict):
     """Ids of words by their text; missing ones are put together from parts."""
 
-    def __init__(self, parts: _Parts, lead: str):
+    def __init__(self, parts: _Parts, lead: str, whole: Callable[[str], bytes]):
         super().__init__()
-        self.parts, self.lead = parts, lead
+        self.parts, self.lead, self.whole = parts, lead, whole
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _Irregular
-        if word.isalpha():
+        if _is_young(word):
+            out = self.whole(self.lead + word)
+        elif word.isalpha():
             out = self.parts[self.lead + word]
         elif word[:-1].isalpha():  # a word and one mark after it
             out = self.parts[self.lead + word[:-1]] + self.parts[word[-1]]
@@ -96,7 +107,11 @@ class TextEncoder:
             and not spec["model"].get("ignore_merges")
         )
         parts = _Parts(self.tokenizer.model)
-        self.first, self.rest = _Words(parts, ""), _Words(parts, " ")
+        self.first, self.rest = _Words(parts, "", self.whole), _Words(parts, " ", self.whole)
+
+    def whole(self, text: str) -> bytes:
+        """Ids of a text as the tokenizer gives them."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -107,7 +122,7 @@ class TextEncoder:
                 return self.first[head] + b"".join(map(self.rest.__getitem__, tail))
             except _Irregular:
                 pass
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.whole(text)
 
 
 @functools.lru_cache(maxsize=2)

@@ -8,11 +8,12 @@ and read in blocks of columns: after each block a hypothesis test on the
 partial inner product abandons candidates that will hardly beat it.  What
 survives is scored exactly on the original vectors.
 
-``share`` is the part of all lists that a query looks at.  Vectors without
-any clusters need about 0.65 for a recall of 0.95; clustered ones far less.
+How many lists a query looks at is measured: on the sample, the lists must
+hold ``RECALL`` of the true neighbours.  Vectors without any clusters need
+about 60% of all lists, clustered ones far fewer.
 
-The candidates of a list are split into blocks of bounded size, each
-searched in its own group of rows.
+Candidates and queries of a list are split into blocks of bounded size, and
+each pair of blocks is searched in its own group of rows.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from parcelhouse.llm.common import store
 
 SAMPLE_ROWS = 20_000
 LIST_BLOCK = 20_000
+QUERY_BLOCK = 20_000
+RECALL = 0.96
 COLUMNS = 16
 #: Pairs compared at a time; bounds the working memory of a task.
 PAIRS = 2_000_000
@@ -67,6 +70,7 @@ def adaptive_scan(queries: np.ndarray, rows: np.ndarray, beat: np.ndarray, turn:
     size = rows.shape[1]
     x, q = rows @ turn, queries @ turn
     cuts = [*range(0, size, COLUMNS), size]
+    beat = beat - 1e-9 * np.where(np.isfinite(beat), np.abs(beat), 0)  # ties must survive rounding
     rest = lambda a, c: np.sqrt(np.maximum(0, (a[:, c:] ** 2).sum(axis=1)))
     partial = q[:, :cuts[1]] @ x[:, :cuts[1]].T
     reach = sure / np.sqrt(max(1, size - cuts[1]))
@@ -82,6 +86,20 @@ def adaptive_scan(queries: np.ndarray, rows: np.ndarray, beat: np.ndarray, turn:
     return of[good], at[good], exact[good]
 
 
+def lists_needed(sample: np.ndarray, middle: np.ndarray, k: int, recall: float = RECALL, queries: int = 500) -> int:
+    """How many lists hold the share ``recall`` of true neighbours, as
+    measured for the first ``queries`` vectors of the sample against all of it."""
+    asks = sample[:queries]
+    products = asks @ sample.T
+    np.fill_diagonal(products, -np.inf)
+    near = np.argsort(-products, axis=1, kind="stable")[:, :min(k, len(sample) - 1)]
+    if not near.size:
+        return len(middle)
+    turn = np.argsort(np.argsort(-(asks @ middle.T), axis=1, kind="stable"), axis=1)
+    home = np.argmax(sample @ middle.T, axis=1)
+    return int(np.quantile(np.take_along_axis(turn, home[near], axis=1), recall, method="higher")) + 1
+
+
 def best_pairs(of: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's ``k`` largest scores, ties to smaller ids."""
     order = np.lexsort((ids, -scores, of))
@@ -90,13 +108,14 @@ def best_pairs(of: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> n
     return order[place < k]
 
 
-def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, share: float = 0.65, lists: int | None = None) -> DataFrame:
+def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, share: float | None = None, lists: int | None = None) -> DataFrame:
     """The ``k`` nearest rows of each row whose ``vec_id`` is divisible by ``every``.
 
     Returns ``query_id, rank, vec_id, score``, ties to the smaller id.
     ``table`` has ``vec_id`` and ``embedding``; unusable vectors, null ids and
     vectors whose length differs from the most frequent one take no part.
-    A repeated id is left out of its own result in all its rows.
+    A repeated id is left out of its own result in all its rows.  ``share`` is
+    the part of all lists to look at, if it is not to be measured.
     """
     rows = table.where("vec_id is not null").where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     size = rows.agg(F.mode(F.size("embedding"))).first()[0]
@@ -111,6 +130,7 @@ def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, share: float
     few = rows.distinct().withColumn("no", F.row_number().over(by_id)).where(F.col("no") <= k + 1)
     classes = store(
         few.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("members"))
+        .orderBy(F.col("members")[0], "embedding")  # of equally near classes, smaller numbers have smaller ids
         .withColumn("class", F.monotonically_increasing_id()), "vector-classes")
     asked = rows.where(F.col("vec_id") % every == 0).select("vec_id", "embedding").distinct()
     asked = store(asked.join(classes.select("class", "embedding"), "embedding").select("vec_id", "class"), "vector-queries")
@@ -118,7 +138,7 @@ def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, share: float
     n = classes.count()
     sample = np.array([r[0] for r in classes.orderBy(F.xxhash64("embedding")).limit(SAMPLE_ROWS).select("embedding").collect()])
     middle = centres(sample, lists or max(1, min(4096, int(n ** 0.5) // 2)))
-    probes = max(1, math.ceil(share * len(middle)))
+    probes = lists_needed(sample, middle, k) if share is None else max(1, math.ceil(share * len(middle)))
     turn = rotation(size)
 
     def deal(count: int):
@@ -130,13 +150,17 @@ def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, share: float
 
     dealt = store(classes.select("class", "embedding", deal(1)("embedding")[0].alias("list")), "vector-lists")
     blocks = dealt.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_BLOCK).cast("int").alias("blocks"))  # at most one row per list
+    asking = asked.select("class").distinct()
+    parts = -(-asking.count() // QUERY_BLOCK)
     candidates = dealt.join(F.broadcast(blocks), "list").select(
-        "list", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block"), "class", "embedding", F.lit(None).cast("double").alias("beat"))
+        "list", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1))).alias("part"),
+        "class", "embedding", F.lit(None).cast("double").alias("beat"))
     probing = (
-        classes.join(asked.select("class").distinct(), "class", "left_semi")
+        classes.join(asking, "class", "left_semi")
         .select("class", "embedding", F.posexplode(deal(probes)("embedding")).alias("turn", "list"))
         .join(F.broadcast(blocks), "list")
-        .select("turn", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "class", "embedding")
+        .select("turn", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                F.pmod(F.xxhash64("class"), F.lit(max(parts, 1))).cast("int").alias("part"), "class", "embedding")
     )
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
@@ -152,8 +176,8 @@ def nearest_vectors(table: DataFrame, every: int = 20, k: int = 20, share: float
         return pd.concat(found)
 
     def look(asking: DataFrame) -> DataFrame:
-        asking = asking.select("list", "block", "class", "embedding", "beat")
-        return candidates.unionByName(asking).groupBy("list", "block").applyInPandas(search, "class long, near long, score double")
+        asking = asking.select("list", "block", "part", "class", "embedding", "beat")
+        return candidates.unionByName(asking).groupBy("list", "block", "part").applyInPandas(search, "class long, near long, score double")
 
     home = store(look(probing.where("turn = 0").withColumn("beat", F.lit(float("-inf")))), "vector-home")
     tops = home.withColumn("no", F.row_number().over(Window.partitionBy("class").orderBy(F.desc("score")))).where(F.col("no") == k + 1)

@@ -85,6 +85,50 @@ def test_nearest_vectors_are_mostly_exact(spark):
     assert vectors.nearest_vectors(df.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("query_block", [3, 20_000])
+def test_tied_vectors_come_by_id(spark, monkeypatch, query_block):
+    """Vectors of zeros and ones have many equal products and copies; with all
+    lists searched the result is exact."""
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", query_block)
+    table = np.random.default_rng(4).integers(0, 2, (800, 8))
+    table[:, 0] = 1
+    rows = [(1599 - i, [float(x) for x in v]) for i, v in enumerate(table)] + [(20, [1.0] * 8), (20, [1.0] * 8)]
+    found: dict = {}
+    for r in vectors.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), share=1.0).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    every = {i: np.array(v) for i, v in rows}
+    assert sorted(found) == sorted(i for i in every if i % 20 == 0)
+    for q, near in found.items():
+        assert near == sorted(((i, float(v @ every[q])) for i, v in every.items() if i != q), key=lambda n: (-n[1], n[0]))[:20]
+
+
+def test_clustered_vectors_need_few_lists():
+    rng = np.random.default_rng(6)
+    centres = rng.standard_normal((50, 32)) * 10
+    grouped = centres[rng.integers(0, 50, 3000)] + rng.standard_normal((3000, 32))
+    middle = vectors.centres(grouped, 30)
+    assert vectors.lists_needed(grouped, middle, 20) <= 3
+    spread = rng.standard_normal((3000, 32))
+    assert vectors.lists_needed(spread, vectors.centres(spread, 30), 20) > 10
+
+
+def test_ownership_equals_counting(spark):
+    rng = np.random.default_rng(9)
+    rows = [(int(d), None if o == 3 else f"o{o}", [{"start": 0, "end": 1, "kind": 0, "value": int(v)} for v in vs])
+            for d, o, vs in zip(rng.integers(0, 40, 200), rng.integers(0, 6, 200), rng.integers(0, 9, (200, 2)), strict=True)]
+    found = spark.createDataFrame(rows, "repository long, owner string, spans array<struct<start:int,end:int,kind:int,value:long>>")
+    got = {r["value"]: (r["owners"], r["repositories"]) for r in secrets.ownership(found).collect()}
+    pairs = {(s["value"], o, d) for d, o, spans in rows for s in spans}
+    assert got == {v: (len({o for w, o, _ in pairs if w == v}), len([1 for w, _, _ in pairs if w == v])) for v in {p[0] for p in pairs}}
+
+
+def test_many_repositories_make_an_example(spark):
+    rows = [(i, "one", f"copied {KEY} here") for i in range(50)] + [(60, "one", f"token = {HEX}")]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(table).collect()}
+    assert masked[0] == rows[0][2] and masked[60] == "[secret]"
+
+
 def test_exponent_meets_its_targets():
     tokens = {"a": 900, "b": 90, "c": 10}
     for most in (1.5, 3.0):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 from odd_texts import prose
+from pyspark.sql import functions as F
 
 from parcelhouse.llm import simhash
 from parcelhouse.llm.components import connected_components
@@ -63,4 +64,6 @@ def test_groups_of_odd_documents(docs, no_docs):
     assert all(r["component_id"] == least.get(groups[int(r["fingerprint"], 16)]) for r in rows)
     kept = simhash.keep_first(docs)
     assert kept.columns == docs.columns and kept.count() == len(set(groups.values()))
+    named = docs.withColumn("doc_id", F.concat(F.lit("d"), "doc_id"))
+    assert simhash.keep_first(named).count() == kept.count()
     assert simhash.near_duplicates(no_docs).count() == simhash.keep_first(no_docs).count() == 0

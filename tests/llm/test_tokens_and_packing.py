@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from parcelhouse.llm import packing, token_files
 from parcelhouse.llm.tokens import text_encoder
@@ -16,7 +17,8 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-@pytest.mark.parametrize("text", ["", " ", "a b", "a  b", " a", "a ", "a \n b", "x\n\n y", "it's 12ab's", "<|endoftext|> end", "é　d éx", "tab\tand\r\nmore  "])
+@pytest.mark.parametrize("text", ["", " ", "a b", "a  b", " a", "a ", "a \n b", "x\n\n y", "it's 12ab's", "<|endoftext|> end", "é　d éx", "tab\tand\r\nmore  ",
+                                  "a\U00010edab x\U00010eda", "\U0001f642 ok\U0001f642\U0001f642 \ua7ce1"])
 def test_word_cache_gives_the_librarys_ids(vocabulary, text):
     got = np.frombuffer(text_encoder(vocabulary).encode(text), "<u4").tolist()
     assert got == library_ids(vocabulary, text)
@@ -56,6 +58,25 @@ def test_packing_keeps_other_columns(spark):
     assert len({r["sequence_id"] for r in rows}) == 2
 
 
+def test_packing_with_columns_of_its_own_names(spark, docs):
+    pieces = docs.select("*", F.lit(7).alias("at"), F.lit(3).alias("offset"), F.lit(4).alias("from")).withColumn("length", F.lit(5))
+    rows = packing.pack(pieces, 10)
+    assert rows.columns == [*(c for c in pieces.columns if c != "offset"), "sequence_id", "offset"]
+    assert {(r["length"], r["at"], r["block"]) for r in rows.collect()} == {(5, 7, "b")}
+
+
+def test_search_beats_best_fit(spark):
+    """Lengths just above a third and a quarter, which best fit pairs badly."""
+    rng = np.random.default_rng(0)
+    lengths = dict(Counter(rng.choice([*range(180, 260), *range(330, 420), *range(480, 560)], 400).tolist()))
+    counts = np.zeros(1001, np.int64)
+    for length, n in lengths.items():
+        counts[length] = n
+    alone = packing.bins_used(packing.best_fit(counts, 1000))
+    found = packing.search(spark.range(1), lengths, 1000, islands=8, epochs=6, population=6, children=12)
+    assert packing.bins_used(found) < alone
+
+
 def test_crossover_keeps_all_pieces():
     rng = np.random.default_rng(1)
     counts = np.bincount(rng.integers(1, 101, 5000), minlength=101)
