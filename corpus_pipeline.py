@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.llm import mixing, packing, quality, secrets, simhash
-from parcelhouse.llm.common import read_table, store
+from parcelhouse.llm.common import file_place, read_table, store, temporary_tables
 from parcelhouse.llm.queries import vocabulary
 
 
@@ -22,7 +22,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return simhash.keep_first(docs)
+    return simhash.keep_first(docs, place=file_place(docs))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents repeated as the sources' target weights ask."""
-    return mixing.mixed_documents(docs, vocabulary())
+    return mixing.mixed_documents(docs, vocabulary(), place=file_place(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -50,8 +50,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over the table of documents."""
+    """All stages over the table of documents.  Work tables of a stage are
+    removed once its result is stored."""
     docs = read_table(spark, source_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = store(stage(spark, docs, source_dir), name.replace(" ", "-"), keep=True)
     return STAGES[-1][1](spark, docs, source_dir)
