@@ -94,6 +94,31 @@ def rejects(resolved: DataFrame) -> DataFrame:
     return resolved.where(~all_resolved(resolved)).select("extract_date", "delivery_id", missing_keys(resolved).alias("missing"))
 
 
+def rejected_rows(resolved: DataFrame) -> DataFrame:
+    """The rejected staged rows themselves with what was missing, kept so that
+    :func:`recover` can try them again."""
+    return resolved.where(~all_resolved(resolved)).select(
+        "extract_date", *DELIVERIES.staged_columns, missing_keys(resolved).alias("missing"))
+
+
+def recover(rejected: DataFrame, dims: dict[str, DataFrame], stored_ids: DataFrame, as_of: dt.date,
+            run_ts: dt.datetime | None, max_id: int) -> DataFrame:
+    """Fact rows for rejected deliveries whose dimension rows have come since.
+
+    Each row of ``rejected`` (:func:`rejected_rows`) is matched with the
+    versions current on ``as_of``, unless the fact holds its ``delivery_id``.
+    Of several rows for a delivery the one of the latest extract date counts;
+    ``rejected_on`` is that date.  Numbers continue after ``max_id``.
+    """
+    open_rows = rejected.drop("missing").join(stored_ids.select("delivery_id"), "delivery_id", "left_anti")
+    resolved = resolve_keys(open_rows, dims, F.lit(as_of))
+    accepted = fact_body(resolved.where(all_resolved(resolved)), run_ts or dt.datetime.combine(as_of, dt.time()))
+    columns = [c for c in accepted.columns if c not in ("extract_date", "delivery_id")]
+    latest = accepted.groupBy("delivery_id").agg(F.max_by(F.struct("extract_date", *columns), "extract_date").alias("_r"))
+    keyed = assign_keys(latest.select("delivery_id", "_r.*"), ["delivery_id"], "fact_delivery_id", start=max_id)
+    return keyed.select(*FACT_COLUMNS, F.col("extract_date").alias("rejected_on"))
+
+
 def fact_body(resolved: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Fact columns (without ``fact_delivery_id``) of resolved rows."""
     created = F.lit(run_ts).cast("timestamp") if run_ts is not None else day_ts(F.col("extract_date"))
@@ -130,16 +155,13 @@ def build_fact(staged: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetim
     return keyed.select(*FACT_COLUMNS, F.col("extract_date").alias("load_date"))
 
 
-def increment(staged_day: DataFrame, dims: dict[str, DataFrame], stored_ids: DataFrame | None,
-              run_ts: dt.datetime | None, max_id: int) -> tuple[DataFrame, DataFrame]:
-    """One day's new fact rows and rejects against the stored fact."""
-    resolved = resolve_keys(staged_day, dims)
-    rej = rejects(resolved)
+def increment(resolved: DataFrame, stored_ids: DataFrame | None, run_ts: dt.datetime | None, max_id: int) -> DataFrame:
+    """One day's new fact rows against the stored fact."""
     accepted = fact_body(resolved.where(all_resolved(resolved)), run_ts)
     if stored_ids is not None:
         accepted = accepted.join(stored_ids.select("delivery_id"), "delivery_id", "left_anti")
     keyed = assign_keys(accepted, ["extract_date", "delivery_id"], "fact_delivery_id", start=max_id)
-    return keyed.select(*FACT_COLUMNS, F.col("extract_date").alias("load_date")), rej
+    return keyed.select(*FACT_COLUMNS, F.col("extract_date").alias("load_date"))
 
 
 LATEST_COLUMNS = [

@@ -66,7 +66,11 @@ def customer_metrics(fact: DataFrame, by: str = "customer_key", completed: str =
 def preferred_payment(fact: DataFrame, by: str = "customer_key") -> DataFrame:
     """Most frequent payment method; null is a candidate; ties go to the
     smallest method with null last."""
-    counts = fact.groupBy(by, "payment_method").agg(F.count(F.lit(1)).alias("_n"))
+    return most_frequent_payment(fact.groupBy(by, "payment_method").agg(F.count(F.lit(1)).alias("_n")), by)
+
+
+def most_frequent_payment(counts: DataFrame, by: str = "customer_key") -> DataFrame:
+    """:func:`preferred_payment` from counts ``_n`` per payment method."""
     order = F.struct((-F.col("_n")).alias("a"), F.col("payment_method").isNull().alias("b"), F.col("payment_method").alias("c"))
     return counts.groupBy(by).agg(F.min_by("payment_method", order).alias("preferred_payment"))
 
@@ -100,11 +104,17 @@ def customer_measures(metrics: DataFrame, as_of: dt.date) -> list[Column]:
 def mart_customer_analytics(fact: DataFrame, dim_customer: DataFrame, as_of: dt.date,
                             run_ts: dt.datetime | None = None) -> DataFrame:
     """One row per current customer version with its delivery metrics."""
+    return finish_customers(customer_metrics(fact), preferred_payment(fact), dim_customer, as_of, run_ts)
+
+
+def finish_customers(metrics: DataFrame, payments: DataFrame, dim_customer: DataFrame, as_of: dt.date,
+                     run_ts: dt.datetime | None = None) -> DataFrame:
+    """The customer mart from sums and preferred payments per customer."""
     current = dim_customer.where(F.col("is_current")).select(
         "customer_key", "customer_id", "customer_name", "province", "country", "customer_type",
         "loyalty_level", "is_active",
     )
-    joined = current.join(customer_metrics(fact), "customer_key", "left").join(preferred_payment(fact), "customer_key", "left")
+    joined = current.join(metrics, "customer_key", "left").join(payments, "customer_key", "left")
     stamp = _stamp(run_ts, as_of)
     out = joined.select(
         "customer_key", "customer_id", "customer_name", "province", "country", "customer_type",
@@ -175,11 +185,15 @@ def performance_measures() -> list[Column]:
 def mart_delivery_performance(fact: DataFrame, dim_date: DataFrame, as_of: dt.date,
                               run_ts: dt.datetime | None = None) -> DataFrame:
     """One row per delivery date with volumes, counts, costs and rates."""
+    return finish_delivery(fact.groupBy("date_key").agg(*performance_aggregates()), dim_date, as_of, run_ts)
+
+
+def finish_delivery(per_day: DataFrame, dim_date: DataFrame, as_of: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The daily mart from the sums of each delivery date."""
     dates = dim_date.select(
         "date_key", F.col("full_date").alias("date_value"), "year", "month", "month_name", "quarter",
         F.col("day_name").alias("day_of_week"),
     )
-    per_day = fact.groupBy("date_key").agg(*performance_aggregates())
     joined = per_day.join(dates, "date_key", "inner")
     stamp = _stamp(run_ts, as_of)
     out = joined.select(
@@ -227,8 +241,8 @@ def performance_tier(total: Column) -> Column:
     )
 
 
-def _resource_rows(members: DataFrame, fact: DataFrame, key: str) -> DataFrame:
-    joined = members.join(resource_metrics(fact, key), "resource_key", "left")
+def _resource_rows(members: DataFrame, metrics: DataFrame) -> DataFrame:
+    joined = members.join(metrics, "resource_key", "left")
     filled = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in _RESOURCE_COUNTS]
     filled += [F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)").alias(c) for c in _RESOURCE_SUMS]
     return joined.select(*[c for c in members.columns], *filled)
@@ -237,6 +251,12 @@ def _resource_rows(members: DataFrame, fact: DataFrame, key: str) -> DataFrame:
 def mart_resource_performance(fact: DataFrame, dim_driver: DataFrame, dim_vehicle: DataFrame,
                               as_of: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:
     """One row per current driver and current vehicle."""
+    return finish_resources(resource_metrics(fact, "driver_key"), resource_metrics(fact, "vehicle_key"), dim_driver, dim_vehicle, as_of, run_ts)
+
+
+def finish_resources(by_driver: DataFrame, by_vehicle: DataFrame, dim_driver: DataFrame, dim_vehicle: DataFrame,
+                     as_of: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The resource mart from sums per driver and per vehicle (``resource_key``)."""
     drivers = dim_driver.where(F.col("is_current")).select(
         F.lit("DRIVER").alias("resource_type"),
         F.col("driver_key").alias("resource_key"),
@@ -257,7 +277,7 @@ def mart_resource_performance(fact: DataFrame, dim_driver: DataFrame, dim_vehicl
         F.lit(None).cast("string").alias("base_location"),
         F.lit(None).cast("decimal(3,2)").alias("avg_rating"),
     )
-    rows = _resource_rows(drivers, fact, "driver_key").unionByName(_resource_rows(vehicles, fact, "vehicle_key"))
+    rows = _resource_rows(drivers, by_driver).unionByName(_resource_rows(vehicles, by_vehicle))
     stamp = _stamp(run_ts, as_of)
     total = F.col("total_deliveries")
     out = rows.select(
@@ -292,25 +312,30 @@ FINANCIAL_MART_COLUMNS = [
 ANALYSIS_DIMENSIONS = (("PROVINCE", "province"), ("CUSTOMER_TYPE", "customer_type"), ("REGION", "region"))
 
 
+#: Money columns of the fact and their names in the mart.
+MONEY = {"total_delivery_cost": "total_revenue", "base_cost": "base_revenue", "fuel_cost": "fuel_cost",
+         "toll_cost": "toll_cost", "insurance_cost": "insurance_cost"}
+
+
 def financial_rollups(fact: DataFrame, dim_customer: DataFrame, dim_route: DataFrame) -> DataFrame:
     """Monthly sums by current customer province, customer type and route
     region.  The fact is summed per customer, route and month before it meets
     the dimensions, so a busy customer costs one row per route and month."""
+    per_account = fact.groupBy("customer_key", "route_key", "year", "month").agg(
+        F.count(F.lit(1)).alias("n"), _status_count(COMPLETED).alias("completed"), *[F.sum(c).alias(c) for c in MONEY])
+    return account_rollups(per_account, dim_customer, dim_route)
+
+
+def account_rollups(per_account: DataFrame, dim_customer: DataFrame, dim_route: DataFrame) -> DataFrame:
+    """:func:`financial_rollups` from sums per customer, route and month."""
     customers = dim_customer.where(F.col("is_current")).select("customer_key", "province", "customer_type")
     routes = dim_route.where(F.col("is_current")).select("route_key", "region")
-    money = {"total_delivery_cost": "total_revenue", "base_cost": "base_revenue", "fuel_cost": "fuel_cost",
-             "toll_cost": "toll_cost", "insurance_cost": "insurance_cost"}
-    base = (
-        fact.groupBy("customer_key", "route_key", "year", "month")
-        .agg(F.count(F.lit(1)).alias("n"), _status_count(COMPLETED).alias("completed"), *[F.sum(c).alias(c) for c in money])
-        .join(customers, "customer_key", "left")
-        .join(routes, "route_key", "left")
-    )
+    base = per_account.join(customers, "customer_key", "left").join(routes, "route_key", "left")
     sets = [[col, "year", "month"] for _, col in ANALYSIS_DIMENSIONS]
     agg = base.groupingSets(sets, "province", "customer_type", "region", "year", "month").agg(
         F.sum("n").alias("total_deliveries"),
         F.sum("completed").alias("completed_deliveries"),
-        *[_sum(c).alias(name) for c, name in money.items()],
+        *[_sum(c).alias(name) for c, name in MONEY.items()],
         F.count_distinct("customer_key").alias("customer_count"),
         F.grouping("province").alias("_gp"),
         F.grouping("customer_type").alias("_gt"),
@@ -325,7 +350,11 @@ def financial_rollups(fact: DataFrame, dim_customer: DataFrame, dim_route: DataF
 def mart_financial_analytics(fact: DataFrame, dim_customer: DataFrame, dim_route: DataFrame,
                              as_of: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:
     """Monthly revenue, cost and profit per analysis dimension value."""
-    r = financial_rollups(fact, dim_customer, dim_route)
+    return finish_finance(financial_rollups(fact, dim_customer, dim_route), as_of, run_ts)
+
+
+def finish_finance(r: DataFrame, as_of: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The financial mart from its monthly sums."""
     revenue = F.col("total_revenue")
     cost = F.col("fuel_cost") + F.col("toll_cost") + F.col("insurance_cost")
     profit = revenue - cost

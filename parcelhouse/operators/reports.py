@@ -199,7 +199,7 @@ def duplicate_delivery_report(raw: DataFrame, columns: list[str]) -> DataFrame:
 def vehicle_api_response_audit(responses: DataFrame) -> DataFrame:
     """Per extract date: failed calls, declared versus received records and
     vehicles listed more than once across pages."""
-    failed = (F.col("status") != "success") | F.col("data").isNull()
+    failed = ~F.col("status").eqNullSafe("success") | F.col("data").isNull()
     per_day = responses.groupBy("extract_date").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(failed).alias("failed_responses"),
@@ -225,17 +225,13 @@ def vehicle_api_response_audit(responses: DataFrame) -> DataFrame:
 
 def package_doc_audit(documents: DataFrame) -> DataFrame:
     """Declared versus actual package counts of every document."""
-    elements = documents.select("doc_id", F.explode("packages").alias("_p")).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_distinct("_p.package_id").alias("distinct_packages")
-    )
-    j = documents.select("doc_id", "extract_date", "total", F.col("packages").isNull().alias("null_list")).join(
-        elements, "doc_id", "left"
-    )
-    actual = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    return j.select(
+    ids = F.array_compact("packages.package_id")
+    count = lambda values: F.coalesce(F.when(F.col("packages").isNotNull(), F.size(values)), F.lit(0)).cast("long")
+    actual = count("packages")
+    return documents.select(
         "doc_id", "extract_date", F.col("total").cast("long").alias("declared_total"), actual.alias("actual_count"),
-        "null_list", (F.col("total") != actual).alias("mismatch"),
-        F.coalesce(F.col("distinct_packages"), F.lit(0)).cast("long").alias("distinct_packages"),
+        F.col("packages").isNull().alias("null_list"), (F.col("total") != actual).alias("mismatch"),
+        count(F.array_distinct(ids)).alias("distinct_packages"),
     )
 
 

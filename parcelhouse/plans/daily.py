@@ -10,8 +10,11 @@ Storage below ``root`` (any Hadoop-compatible path):
 * ``dim_date/load_date=<d>`` and ``fact_delivery/load_date=<d>/year=/month=``:
   insert-only increments, written with dynamic partition overwrite;
 * ``fact_rejects/load_date=<d>``, ``fact_delivery_latest/as_of=<d>``;
+* ``fact_reloads/as_of=<d>/part=<n>``: facts recovered from earlier rejects;
+* ``rollups/<name>/upto=<d>/reloads=<n>``: the sums behind the marts over all
+  facts up to that date and that many reloads; a run adds only what is new;
 * ``quarantine/<entity>/extract_date=<d>``: what staging removed, and why;
-* ``marts/<mart>/as_of=<d>/version=<n>``: marts recomputed each run; readers
+* ``marts/<mart>/as_of=<d>/version=<n>``: marts finished each run; readers
   take the newest complete version, and no run touches an earlier one;
 * ``_commits/<table>/as_of=<d>``: written after a table's write for ``d``
   succeeded.  Readers see committed dates only.  A rerun or a restart skips
@@ -31,8 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelhouse.operators import calendar, cleaning, facts, marts, scd2
-from parcelhouse.plans.warehouse import Warehouse
+from parcelhouse.operators import calendar, cleaning, facts, marts, rollups, scd2
+from parcelhouse.plans.warehouse import Warehouse, warehouse
 from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION, DELIVERIES, Entity
 from parcelhouse.session import apply_recommended_conf, scratch_path
 from parcelhouse.sources.extracts import extract_rows, read_extract_table, read_source_files
@@ -48,6 +51,12 @@ INGEST_JOBS = {
 COMMITTED_WITH = {"fact_rejects": "fact_delivery"}
 MART_NAMES = ("mart_customer_analytics", "mart_delivery_performance", "mart_resource_performance", "mart_financial_analytics")
 
+RELOAD_COLUMNS = [
+    "fact_delivery_id", "delivery_id", "rejected_on", "date_key", "customer_key", "driver_key", "vehicle_key", "route_key",
+    "package_key", "warehouse_key", "pickup_time", "departure_time", "delivery_time", "total_delivery_cost", "payment_status",
+    "delivery_status", "on_time_flag", "delivery_duration_min", "year", "month",
+]
+
 
 def _day(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
@@ -239,17 +248,18 @@ class DailyLoad:
     def _fact(self, staged: DataFrame, day: dt.date, run_ts: dt.datetime) -> int:
         if self._committed("fact_delivery", day):
             return 0
-        stored = self.increments("fact_delivery", before=day)
+        stored = self.fact(before=day)
         max_id = 0 if stored is None else int(stored.agg(F.max("fact_delivery_id")).first()[0] or 0)
-        dims = self.current_dims(day)
-        rows, rej = facts.increment(facts.staged_delivery_view(staged), dims, stored, run_ts, max_id)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        path = f"{self.root}/resolved_deliveries/extract_date={day}"
+        facts.resolve_keys(facts.staged_delivery_view(staged), self.current_dims(day)).write.mode("overwrite").parquet(path)
+        resolved = self.spark.read.parquet(path)
+        facts.increment(resolved, stored, run_ts, max_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "load_date", "year", "month"
         ).parquet(f"{self.root}/fact_delivery")
-        rej.withColumn("load_date", F.lit(day)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        facts.rejected_rows(resolved).withColumn("load_date", F.lit(day)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "load_date"
         ).parquet(f"{self.root}/fact_rejects")
-        latest_day = facts.build_latest(facts.resolve_keys(facts.staged_delivery_view(staged), dims))
+        latest_day = facts.build_latest(resolved)
         prev = self.latest_snapshot(f"{self.root}/fact_delivery_latest", before=day)
         facts.merge_latest(prev, latest_day).write.mode("overwrite").parquet(f"{self.root}/fact_delivery_latest/as_of={day}")
         n = self._day_rows("fact_delivery", day)
@@ -262,19 +272,92 @@ class DailyLoad:
             return 0
         return self.spark.read.parquet(f"{self.root}/{table}").where(F.col("load_date") == F.lit(day)).count()
 
-    def fact(self) -> DataFrame | None:
-        return self.increments("fact_delivery")
+    def fact(self, before: dt.date | None = None) -> DataFrame | None:
+        """All stored facts, recovered ones included, or None."""
+        return self._facts([], before)
+
+    def _facts(self, reloads_without: list[str], before: dt.date | None = None, after: dt.date | None = None) -> DataFrame | None:
+        """Facts loaded between two dates and all reloads but the given ones."""
+        loaded = self.increments("fact_delivery", before)
+        if loaded is not None and after is not None:
+            loaded = loaded.where(F.col("load_date") > F.lit(after))
+        for path in self.reloads(before):
+            if path not in reloads_without:
+                part = self.spark.read.parquet(path).drop("rejected_on")
+                loaded = part if loaded is None else loaded.unionByName(part)
+        return loaded
+
+    def reloads(self, before: dt.date | None = None) -> list[str]:
+        """Folders of complete reloads, oldest first."""
+        root, out = f"{self.root}/fact_reloads", []
+        for name in list_children(self.spark, root):
+            if before is None or _day(name.split("=", 1)[1]) < before:
+                parts = sorted(list_children(self.spark, f"{root}/{name}"), key=lambda n: int(n.split("=", 1)[1]))
+                out += [f"{root}/{name}/{p}" for p in parts if is_complete(self.spark, f"{root}/{name}/{p}")]
+        return out
+
+    def reload_rejected(self, as_of: dt.date | str, run_ts: dt.datetime | None = None) -> DataFrame:
+        """Load deliveries that were rejected because a dimension row came
+        late, and finish the marts with them; returns the appended facts.
+
+        ``as_of`` is the last loaded date.  Stored facts never change, and a
+        second call finds nothing left to append.  After a stop it appends
+        what is missing, and the marts follow.
+        """
+        day = _day(as_of)
+        latest = self.latest_dimension_date()
+        if not self.is_loaded(day) or (latest is not None and latest > day):
+            raise ValueError(f"{day} is not the last loaded date")
+        rejected, stored = self.increments("fact_rejects"), self.fact()
+        part = len(list_children(self.spark, f"{self.root}/fact_reloads/as_of={day}"))
+        path = f"{self.root}/fact_reloads/as_of={day}/part={part}"
+        if stored is None:
+            stored = self.spark.createDataFrame([], "delivery_id string, fact_delivery_id long")
+        if rejected is None:
+            rejected = facts.rejected_rows(facts.resolve_keys(_no_deliveries(self.spark), self.current_dims(day)))
+        max_id = int(stored.agg(F.max("fact_delivery_id")).first()[0] or 0)
+        found = facts.recover(rejected, self.current_dims(day), stored, day, run_ts, max_id)
+        if not found.isEmpty():
+            found.withColumn("load_date", F.lit(day)).write.parquet(path)
+            found = self.spark.read.parquet(path).drop("load_date")
+        done = f"reload_{len(self.reloads())}"
+        if self.reloads() and not self._committed(done, day):
+            self._marts(day, run_ts or dt.datetime.combine(day, dt.time()))
+            self._commit(done, day, 0)
+        return found
+
+    def _rollup(self, name: str, day: dt.date) -> DataFrame:
+        """Sums over all facts up to ``day``: the newest stored ones, merged
+        with those of facts that came since."""
+        rollup, root, reloads = rollups.rollups()[name], f"{self.root}/rollups/{name}", self.reloads()
+        path = f"{root}/upto={day}/reloads={len(reloads)}"
+        if not is_complete(self.spark, path):
+            stored = [(_day(d.split("=", 1)[1]), int(n.split("=", 1)[1]), f"{root}/{d}/{n}")
+                      for d in list_children(self.spark, root) for n in list_children(self.spark, f"{root}/{d}")]
+            upto, had, last = max((s for s in stored if s[0] <= day and is_complete(self.spark, s[2])), default=(None, 0, None))
+            new = self._facts(reloads[:had], after=upto)
+            parts = [] if new is None else [rollup.of(rollups.keyed_facts(new))]
+            if last is not None:
+                parts.append(self.spark.read.parquet(last))
+            rollup.merge(*parts).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def _marts(self, day: dt.date, run_ts: dt.datetime) -> dict[str, int]:
-        fact, dim_date = self.fact(), self.increments("dim_date")
-        if fact is None or dim_date is None:
+        dim_date = self.increments("dim_date")
+        if self.fact() is None or dim_date is None:
             return {}
         dims = self.current_dims(day)
+        sums = {name: self._rollup(name, day) for name in rollups.rollups()}
+        finance = marts.account_rollups(sums["accounts"], dims["customer"], dims["route"])
         built = {
-            "mart_customer_analytics": marts.mart_customer_analytics(fact, dims["customer"], day, run_ts),
-            "mart_delivery_performance": marts.mart_delivery_performance(fact, dim_date, day, run_ts),
-            "mart_resource_performance": marts.mart_resource_performance(fact, dims["driver"], dims["vehicle"], day, run_ts),
-            "mart_financial_analytics": marts.mart_financial_analytics(fact, dims["customer"], dims["route"], day, run_ts),
+            "mart_customer_analytics": marts.finish_customers(
+                sums["customers"], marts.most_frequent_payment(sums["payments"]), dims["customer"], day, run_ts),
+            "mart_delivery_performance": marts.finish_delivery(
+                rollups.daily_sums(sums["days"], sums["day_drivers"], sums["day_vehicles"]), dim_date, day, run_ts),
+            "mart_resource_performance": marts.finish_resources(
+                sums["drivers"].withColumnRenamed("driver_key", "resource_key"),
+                sums["vehicles"].withColumnRenamed("vehicle_key", "resource_key"), dims["driver"], dims["vehicle"], day, run_ts),
+            "mart_financial_analytics": marts.finish_finance(finance, day, run_ts),
         }
         out = {}
         for name, df in built.items():
@@ -285,23 +368,30 @@ class DailyLoad:
 
     # ------------------------------------------------------------ bootstrap
 
-    def bootstrap(self, until: dt.date) -> None:
+    def bootstrap(self, until: dt.date, built: Warehouse | None = None) -> None:
         """Store the warehouse as of ``until`` in this layout from one bulk
         pass over every extract date up to it (the history equals a
-        day-by-day replay), so daily loads continue from there."""
-        wh = Warehouse(self.spark, self.source_dir, root=f"{self.root}/_bulk", until=until)
+        day-by-day replay), so daily loads continue from there.  ``built`` is
+        a warehouse over the same dates, if there is one.  A stopped bootstrap
+        is repeated: its tables count once ``_commits/bulk`` exists."""
+        wh = built or Warehouse(self.spark, self.source_dir, root=f"{self.root}/_bulk", until=until)
         for dimension in BY_DIMENSION:
             wh.dimension(dimension).write.mode("overwrite").parquet(f"{self.root}/dim/{dimension}/as_of={until}")
         wh.dim_date().withColumn("load_date", F.col("effective_date")).write.mode("overwrite").partitionBy("load_date").parquet(
             f"{self.root}/dim_date"
         )
         wh.fact().write.mode("overwrite").partitionBy("load_date", "year", "month").parquet(f"{self.root}/fact_delivery")
-        wh.rejects().withColumn("load_date", F.col("extract_date")).write.mode("overwrite").partitionBy("load_date").parquet(
+        facts.rejected_rows(wh.resolved()).withColumn("load_date", F.col("extract_date")).write.mode("overwrite").partitionBy("load_date").parquet(
             f"{self.root}/fact_rejects"
         )
         wh.latest().write.mode("overwrite").parquet(f"{self.root}/fact_delivery_latest/as_of={until}")
         self._commit("bulk", until, 0)
 
+    def is_fresh(self) -> bool:
+        """Whether no date has been loaded yet, neither in bulk nor by itself.
+        What a stopped bootstrap left behind does not count."""
+        return self._bulk_date() is None and not list_children(self.spark, f"{self.root}/_commits")
+
     def replay(self, dates: list[dt.date], run_ts: dt.datetime | None = None) -> None:
         """Apply ``dates`` in ascending order.  Dates already loaded are
         skipped, so a stopped replay continues where it ended."""
@@ -329,6 +419,11 @@ def _empty_dimension(spark: SparkSession, entity: Entity) -> DataFrame:
     return scd2.merge_day(None, cleaning.stage(rows, entity), entity, dt.date(1970, 1, 1))[0]
 
 
+def _no_deliveries(spark: SparkSession) -> DataFrame:
+    rows = spark.createDataFrame([], StructType(DELIVERIES.raw_schema.fields).add("extract_date", "date"))
+    return facts.staged_delivery_view(cleaning.stage(rows, DELIVERIES))
+
+
 def extract_dates(spark: SparkSession, source_dir: str) -> list[dt.date]:
     """Every extract date of any source, ascending."""
     dates = None
@@ -361,7 +456,18 @@ def backfill_daily_loads(spark: SparkSession, source_dir: str, root: str | None
     """
     dates = extract_dates(spark, source_dir)
     loader = DailyLoad(spark, source_dir, root or scratch_path(spark, "backfill"))
-    if len(dates) > 1 and loader.latest_dimension_date() is None:
+    if len(dates) > 1 and loader.is_fresh():
         loader.bootstrap(dates[-2])
     loader.replay(dates)
     return loader.table_counts(dates[-1])
+
+
+def reload_rejected_deliveries(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Load every extract date up to ``as_of`` (the last one) into a fresh
+    warehouse, then append the deliveries that were rejected only because a
+    dimension row came late; returns them."""
+    shared = warehouse(spark, source_dir)
+    day = shared.as_of if as_of is None else _day(as_of)
+    loader = DailyLoad(spark, source_dir, scratch_path(spark, "reload"))
+    loader.bootstrap(day, shared if as_of is None else None)
+    return loader.reload_rejected(day).select(*RELOAD_COLUMNS)

@@ -45,8 +45,9 @@ class Warehouse:
         with self._lock:
             if name not in self._tables:
                 path = f"{self.root}/{name}"
-                write_table(build(), path, partition_by)
-                self._tables[name] = self.spark.read.parquet(path)
+                table = build()
+                write_table(table, path, partition_by)
+                self._tables[name] = self.spark.read.schema(table.schema).parquet(path)  # an empty table may have no file
             return self._tables[name]
 
     def extract(self, entity: Entity) -> DataFrame:

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from parcelhouse.operators import cleaning
+from parcelhouse.operators import cleaning, marts, rollups
 from parcelhouse.plans import daily, dimensions, ingest, reports, staging
 from parcelhouse.plans.warehouse import Warehouse, reset_cache
 from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION, CUSTOMERS
@@ -155,3 +155,98 @@ def test_daily_load_reads_source_files(spark, few_days, tmp_root):
     loader.run(dates[0])
     from_table = Warehouse(spark, src, root=f"{tmp_root}/bulk", until=dates[0]).dimension("customer")
     assert _canon(loader.dimension("customer", dates[0])) == _canon(from_table)
+
+
+def test_a_backfill_stopped_while_it_builds_the_history_starts_over(spark, few_days, tmp_root, monkeypatch):
+    src, _ = few_days
+    whole = _canon(daily.backfill_daily_loads(spark, src, f"{tmp_root}/whole"))
+
+    def stop(self):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "dim_date", stop)  # the dimensions are stored by then
+        with pytest.raises(InterruptedError):
+            daily.backfill_daily_loads(spark, src, f"{tmp_root}/stopped")
+    assert os.path.exists(f"{tmp_root}/stopped/dim/customer")
+    assert _canon(daily.backfill_daily_loads(spark, src, f"{tmp_root}/stopped")) == whole
+
+
+@pytest.fixture(scope="module")
+def late_customers(spark, data_dir):
+    """A year of extracts moved to three dates: every third customer comes on
+    the last one, after its first deliveries, and some deliveries are
+    rejected on two dates."""
+    src, dates = os.path.join(data_dir, "sf0.001"), [dt.date(2025, 3, d) for d in (1, 2, 3)]
+    out = tempfile.mkdtemp(prefix="parcelhouse-late-")
+    late = F.pmod(F.xxhash64(F.trim("customer_id")), F.lit(3)) == 0
+    first, second, last = map(F.lit, dates)
+    for t in TABLES:
+        rows = spark.read.parquet(f"{src}/{t}.parquet").withColumn("extract_date", first)
+        if t == "customer_feed":
+            rows = rows.withColumn("extract_date", F.when(late, last).otherwise(first))
+        if t == "deliveries":
+            day = F.pmod(F.xxhash64("delivery_id"), F.lit(4))
+            rows = rows.withColumn("extract_date", F.when(day == 0, first).when(day == 1, last).otherwise(second))
+            again = rows.where(late & (day == 0)).withColumns({"extract_date": second, "delivery_status": F.lit("Failed")})
+            rows = rows.unionByName(again)
+        rows.write.parquet(f"{out}/{t}.parquet")
+    return out, dates
+
+
+def test_late_customers_and_merged_marts(spark, late_customers, tmp_root, monkeypatch):
+    """Every date adds only its own facts to the sums behind the marts, and
+    rejected deliveries are loaded once their customers are there."""
+    src, dates = late_customers
+    bulk = Warehouse(spark, src, root=f"{tmp_root}/bulk")
+    loader = daily.DailyLoad(spark, src, f"{tmp_root}/live")
+    loader.bootstrap(dates[0])
+    loader.run(dates[1])
+    read, facts_of = [], loader._facts
+    monkeypatch.setattr(loader, "_facts", lambda without, before=None, after=None: read.append((before, after)) or facts_of(without, before, after))
+    loader.run(dates[2])
+    assert [after for before, after in read if before is None and after is not None] == [dates[1]] * len(rollups.rollups())
+    assert_marts_equal_a_full_rebuild(loader, dates[2])
+    before = {r["delivery_id"]: r for r in loader.fact().collect()}
+
+    # What must come back, from plain dictionaries.
+    keys = {dim: {r[0]: r[1] for r in bulk.dimension(dim).where("is_current").select(e.key, e.surrogate_key).collect()} for dim, e in BY_DIMENSION.items()}
+    rejected = {(r["extract_date"], r["delivery_id"]) for r in bulk.rejects().collect()}
+    expected: dict = {}
+    for r in sorted(bulk.staged("deliveries").collect(), key=lambda r: r["extract_date"]):
+        found = [keys[dim].get(r[f"{dim}_id"]) for dim in keys]
+        if (r["extract_date"], r["delivery_id"]) in rejected and r["delivery_id"] not in before and r["delivery_time"] and all(found):
+            expected[r["delivery_id"]] = (r["extract_date"], r["delivery_status"], *found)
+    assert len(expected) > 5 and "Failed" in {e[1] for e in expected.values()}
+
+    got = loader.reload_rejected(dates[-1]).collect()
+    assert {r["delivery_id"]: (r["rejected_on"], r["delivery_status"], *(r[f"{dim}_key"] for dim in keys)) for r in got} == expected
+    first = max(r["fact_delivery_id"] for r in before.values()) + 1
+    assert [r["delivery_id"] for r in sorted(got, key=lambda r: r["fact_delivery_id"])] == sorted(expected)
+    assert sorted(r["fact_delivery_id"] for r in got) == list(range(first, first + len(got)))
+
+    # The marts hold them, stored facts stay, and a second run finds nothing.
+    fact = loader.fact()
+    assert {r["delivery_id"]: r for r in fact.collect() if r["delivery_id"] in before} == before
+    assert fact.count() == len(before) + len(got)
+    assert loader.mart("mart_delivery_performance").agg(F.sum("total_deliveries")).first()[0] == fact.count()
+    assert_marts_equal_a_full_rebuild(loader, dates[-1])
+    versions = loader._mart_versions("mart_customer_analytics", dates[-1])
+    assert loader.reload_rejected(dates[-1]).isEmpty()
+    assert loader._mart_versions("mart_customer_analytics", dates[-1]) == versions
+    with pytest.raises(ValueError):
+        loader.reload_rejected(dates[0])
+
+
+def assert_marts_equal_a_full_rebuild(loader, day):
+    fact, dims = loader.fact(), loader.current_dims(day)
+    rebuilt = {
+        "mart_customer_analytics": marts.mart_customer_analytics(fact, dims["customer"], day),
+        "mart_delivery_performance": marts.mart_delivery_performance(fact, loader.increments("dim_date"), day),
+        "mart_resource_performance": marts.mart_resource_performance(fact, dims["driver"], dims["vehicle"], day),
+        "mart_financial_analytics": marts.mart_financial_analytics(fact, dims["customer"], dims["route"], day),
+    }
+    for name, expected in rebuilt.items():
+        served = loader.mart(name)
+        assert served.dtypes == expected.dtypes, name
+        assert _canon(served) == _canon(expected), name
