@@ -158,11 +158,12 @@ def _count_block(terms: pa.Table, block: pa.Table) -> pa.Table:
     both, documents = _sums(term * len(langs) + lang_of[group], documents)
     ends = np.searchsorted(term * len(langs) + lang_of[group], both, side="right")
     sources = pa.array([groups[g]["source"] for g in order], pa.string()).take(pa.array(group))
+    bounds = pa.array(np.concatenate([[0], ends]), pa.int32())
     return pa.table({
         "lang": pa.array(langs, pa.string()).take(pa.array(both % len(langs))),
         "term": words.dictionary.take(pa.array(both // len(langs))),
         "documents": documents,
-        "counts": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.StructArray.from_arrays([sources, pa.array(n)], ["source", "n"])),
+        "sources": pa.ListArray.from_arrays(bounds, sources), "n": pa.ListArray.from_arrays(bounds, pa.array(n)),
     })
 
 
@@ -173,18 +174,21 @@ def term_counts(docs: DataFrame, least_documents: int = 10) -> tuple[DataFrame,
     number in the language."""
     blocks = store(count_chunks(docs), "chunk-counts")
     parts = blocks.drop("chunks").groupBy("block")
-    counted = chunk_terms(blocks).groupBy("block").cogroup(parts).applyInArrow(
-        _count_block, "lang string, term binary, documents long, counts array<struct<source:string,n:long>>")
-    # One shuffle by term serves the limit and the sums: a term has a row for each block.
+    counted = store(
+        chunk_terms(blocks).groupBy("block").cogroup(parts).applyInArrow(
+            _count_block, "lang string, term binary, documents long, sources array<string>, n array<long>"), "term-counts")
+    # Stored by itself, so that the join knows the size of the list of kept terms.
+    kept = store(
+        counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
+        .where(F.col("documents") >= least_documents).select("lang", "term"), "kept-terms")
     counts = store(
-        counted.withColumn("documents", F.sum("documents").over(Window.partitionBy("lang", "term")))
-        .where(F.col("documents") >= least_documents)
-        .select("lang", F.explode("counts").alias("count"), "term")
-        .groupBy("lang", "count.source", "term").agg(F.sum("count.n").alias("n")), "source-terms")
+        counted.join(kept, ["lang", "term"], "left_semi")
+        .select("lang", F.explode(F.arrays_zip("sources", "n")).alias("count"), "term")
+        .groupBy("lang", F.col("count.sources").alias("source"), "term").agg(F.sum("count.n").alias("n")), "source-terms")
     occurring = blocks.select(F.explode("groups").alias("group")).select("group.lang", "group.source").distinct()
     groups = (
         occurring.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left")
-        .join(counts.select("lang", "term").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left")
+        .join(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left")
         .fillna(0, ["n", "terms"]))
     return store(groups, "source-groups"), counts
 
