@@ -181,8 +181,9 @@ def term_counts(docs: DataFrame, least_documents: int = 10) -> tuple[DataFrame,
     kept = store(
         counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
         .where(F.col("documents") >= least_documents).select("lang", "term"), "kept-terms")
+    # Terms travel once with all their sources and are taken apart afterwards.
     counts = store(
-        counted.join(kept, ["lang", "term"], "left_semi")
+        counted.join(kept, ["lang", "term"], "left_semi").repartition("lang", "term")
         .select("lang", F.explode(F.arrays_zip("sources", "n")).alias("count"), "term")
         .groupBy("lang", F.col("count.sources").alias("source"), "term").agg(F.sum("count.n").alias("n")), "source-terms")
     occurring = blocks.select(F.explode("groups").alias("group")).select("group.lang", "group.source").distinct()
