@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.common import store, text_or_empty
 
 #: Bytes of text in a block of documents; a longer document has its own.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 25
 #: Terms compared at a time between all sources of a language.
 TERMS_AT_A_TIME = 4096
 WHOLE = 1_000_000_000
