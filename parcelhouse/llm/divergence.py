@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.common import store, text_or_empty
 
 #: Bytes of text in a block of documents; a longer document has its own.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: Terms compared at a time between all sources of a language.
 TERMS_AT_A_TIME = 4096
 WHOLE = 1_000_000_000
@@ -36,6 +36,17 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 # ---------------------------------------------------------------- chunks
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Steps between 32-bit numbers, byte by byte: all lowest bytes first.
+    Chunk numbers ascend within a document, so this compresses well."""
+    return np.diff(numbers.astype("<u4"), prepend=np.uint32(0)).view("u1").reshape(-1, 4).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, "u1").reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32).astype(np.int64)
+
+
 class _Block:
     """Chunk counts of some documents; chunks and groups are numbered."""
 
@@ -55,10 +66,8 @@ class _Block:
         return {
             "groups": [{"lang": lang, "source": source} for lang, source in self.groups],
             "chunks": list(self.chunks),
-            "group_of": np.array(self.group_of, "<u4").tobytes(),
-            "sizes": np.array([len(c) for c in self.codes], "<u4").tobytes(),
-            "codes": np.concatenate(self.codes).tobytes(),
-            "counts": np.concatenate(self.counts).tobytes(),
+            "group_of": _pack(np.array(self.group_of)), "sizes": _pack(np.array([len(c) for c in self.codes])),
+            "codes": _pack(np.concatenate(self.codes)), "counts": _pack(np.concatenate(self.counts)),
         }
 
 
@@ -133,7 +142,7 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _count_block(terms: pa.Table, block: pa.Table) -> pa.Table:
     """Documents and occurrences of each term in a block, by language."""
-    read = lambda name: np.frombuffer(block.column(name)[0].as_py(), "<u4").astype(np.int64)
+    read = lambda name: _unpack(block.column(name)[0].as_py())
     groups, group_of, codes, counts = block.column("groups")[0].as_py(), read("group_of"), read("codes"), read("counts")
     document = np.repeat(np.arange(len(group_of)), read("sizes"))
     words = terms.column("term").combine_chunks().dictionary_encode()
