@@ -7,22 +7,23 @@ and ``date_key`` from its delivery time.  Rows missing any key are
 rejected; the fact is insert-only, so a ``delivery_id`` already stored is
 skipped.
 
-The version lookup is an equi-join on the business ID with a range filter.
-Each ID has few versions, so the join never multiplies rows; a heavily
-used ID (one account may own a tenth of the deliveries) is split by
-adaptive execution's skew handling, and small dimensions are broadcast by
-adaptive execution only after their real size is known.
+The version lookup is an equi-join on the business ID: a dimension comes as
+one row per ID with its versions in a list, which is searched in place.  An
+ID with many deliveries (one account may own a third of them) is split into
+parts of bounded size, and its list is repeated for each part.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.functions import day_ts
-from parcelhouse.operators.keys import assign_keys
+from parcelhouse.operators.keys import number_rows
 from parcelhouse.schemas import DELIVERIES, FACT_REFERENCES
 
 FACT_COLUMNS = [
@@ -41,6 +42,10 @@ _MEASURES = [
     "on_time_flag", "damaged_flag", "returned_flag",
 ]
 
+#: Business IDs with more rows than this are split, into at most so many parts.
+PART_ROWS = 100_000
+MAX_PARTS = 1000
+
 KEY_COLUMNS = [f"{dim}_key" for dim, _ in FACT_REFERENCES] + ["date_key"]
 
 
@@ -49,30 +54,49 @@ def date_key(ts: Column) -> Column:
     return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")
 
 
-def version_ranges(dim: DataFrame, dimension: str, business_key: str) -> DataFrame:
-    """Two-column-wide lookup of a dimension's versions by business ID."""
-    return dim.select(
-        F.col(business_key).alias(f"_{dimension}_bid"),
-        F.col(f"{dimension}_key"),
-        F.col("effective_date").alias(f"_{dimension}_eff"),
-        F.col("expiry_date").alias(f"_{dimension}_exp"),
-    )
+def busy_ids(staged: DataFrame, part_rows: int = PART_ROWS) -> dict[str, DataFrame]:
+    """For each dimension with such IDs, the business IDs (null included) that
+    have more rows than one part may hold, and their number of parts.
+
+    A part holds ``part_rows`` rows or a thousandth of all, whichever is more,
+    so a dimension has under a thousand busy IDs and two thousand parts.
+    """
+    share = max(staged.count() / MAX_PARTS, part_rows)
+    ids = F.array(*[F.struct(F.lit(dim).alias("dimension"), F.col(key).alias("id")) for dim, key in FACT_REFERENCES])
+    counts = staged.select(F.inline(ids)).groupBy("dimension", "id").count()
+    found = defaultdict(list)
+    for row in counts.where(F.col("count") > F.lit(share)).collect():
+        found[row["dimension"]].append((row["id"], math.ceil(row["count"] / share)))
+    return {dim: staged.sparkSession.createDataFrame(rows, "id string, _ph_parts int") for dim, rows in found.items()}
 
 
-def resolve_keys(staged: DataFrame, dims: dict[str, DataFrame], at: Column | None = None) -> DataFrame:
+def version_lists(dim: DataFrame, dimension: str, business_key: str) -> DataFrame:
+    """One row per business ID with all its versions."""
+    version = F.struct("effective_date", "expiry_date", F.col(f"{dimension}_key").alias("key"))
+    return dim.groupBy(business_key).agg(F.collect_list(version).alias("_ph_versions"))
+
+
+def resolve_keys(staged: DataFrame, dims: dict[str, DataFrame], at: Column | None = None,
+                 part_rows: int = PART_ROWS) -> DataFrame:
     """Attach the six surrogate keys valid at ``at`` (default: each row's
-    ``extract_date``) and ``date_key``; unresolved keys are null."""
-    at = F.col("extract_date") if at is None else at
-    out = staged.withColumn("_ph_at", at)
+    ``extract_date``) and ``date_key``; unresolved keys are null.  IDs with
+    more than ``part_rows`` rows are split as in :func:`busy_ids`."""
+    out = staged.withColumn("_ph_at", F.col("extract_date") if at is None else at)
+    busy = busy_ids(staged, part_rows)
+    valid = F.filter("_ph_versions", lambda v: (v["effective_date"] <= F.col("_ph_at")) & (F.col("_ph_at") < v["expiry_date"]))
     for dimension, business_key in FACT_REFERENCES:
-        v = version_ranges(dims[dimension], dimension, business_key)
-        cond = (
-            (out[business_key] == v[f"_{dimension}_bid"])
-            & (v[f"_{dimension}_eff"] <= out["_ph_at"])
-            & (out["_ph_at"] < v[f"_{dimension}_exp"])
-        )
-        out = out.join(v, cond, "left").drop(f"_{dimension}_bid", f"_{dimension}_eff", f"_{dimension}_exp")
-    return out.withColumn("date_key", date_key(F.col("delivery_time"))).drop("_ph_at")
+        versions, on = version_lists(dims[dimension], dimension, business_key), [business_key]
+        if dimension in busy:
+            split = F.broadcast(busy[dimension].withColumnRenamed("id", business_key))
+            parts, on = F.coalesce("_ph_parts", F.lit(1)), [business_key, "_ph_part"]
+            versions = versions.join(split, business_key, "left").select(
+                business_key, "_ph_versions", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_ph_part"))
+            spread = F.when(F.col(business_key).isNull(), MAX_PARTS).otherwise(parts)
+            out = out.join(split, business_key, "left").withColumn("_ph_part", F.pmod(F.hash("delivery_id"), spread))
+        out = out.join(versions, on, "left").withColumn(f"{dimension}_key", F.get(valid, F.lit(0))["key"]).drop(
+            "_ph_parts", "_ph_part", "_ph_versions")
+    keys = [f"{dimension}_key" for dimension, _ in FACT_REFERENCES]
+    return out.select(*staged.columns, *keys, date_key(F.col("delivery_time")).alias("date_key"))
 
 
 def missing_keys(resolved: DataFrame) -> Column:
@@ -115,7 +139,7 @@ def recover(rejected: DataFrame, dims: dict[str, DataFrame], stored_ids: DataFra
     accepted = fact_body(resolved.where(all_resolved(resolved)), run_ts or dt.datetime.combine(as_of, dt.time()))
     columns = [c for c in accepted.columns if c not in ("extract_date", "delivery_id")]
     latest = accepted.groupBy("delivery_id").agg(F.max_by(F.struct("extract_date", *columns), "extract_date").alias("_r"))
-    keyed = assign_keys(latest.select("delivery_id", "_r.*"), ["delivery_id"], "fact_delivery_id", start=max_id)
+    keyed = number_rows(latest.select("delivery_id", "_r.*"), ["delivery_id"], "fact_delivery_id", start=max_id)
     return keyed.select(*FACT_COLUMNS, F.col("extract_date").alias("rejected_on"))
 
 
@@ -147,11 +171,12 @@ def first_loads(accepted: DataFrame) -> DataFrame:
 
 def build_fact(staged: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime | None = None,
                resolved: DataFrame | None = None) -> DataFrame:
-    """The insert-only fact after loading every staged day in order."""
+    """The insert-only fact after loading every staged day in order: each
+    delivery's accepted row of its earliest extract date."""
     resolved = resolved if resolved is not None else resolve_keys(staged, dims)
     accepted = fact_body(resolved.where(all_resolved(resolved)), run_ts)
-    loaded = first_loads(accepted)
-    keyed = assign_keys(loaded, ["extract_date", "delivery_id"], "fact_delivery_id")
+    first = accepted.groupBy("delivery_id").agg(F.min("extract_date").alias("extract_date"))
+    keyed = number_rows(accepted, ["extract_date", "delivery_id"], "fact_delivery_id", chosen=first)
     return keyed.select(*FACT_COLUMNS, F.col("extract_date").alias("load_date"))
 
 
@@ -160,7 +185,7 @@ def increment(resolved: DataFrame, stored_ids: DataFrame | None, run_ts: dt.date
     accepted = fact_body(resolved.where(all_resolved(resolved)), run_ts)
     if stored_ids is not None:
         accepted = accepted.join(stored_ids.select("delivery_id"), "delivery_id", "left_anti")
-    keyed = assign_keys(accepted, ["extract_date", "delivery_id"], "fact_delivery_id", start=max_id)
+    keyed = number_rows(accepted, ["extract_date", "delivery_id"], "fact_delivery_id", start=max_id)
     return keyed.select(*FACT_COLUMNS, F.col("extract_date").alias("load_date"))
 
 

@@ -56,3 +56,16 @@ def assign_keys(
         .withColumn(key, (base.cast("long") + F.col(_OFF) + local + F.lit(1)).cast("long"))
         .drop(_PID, _MID, _OFF)
     )
+
+
+def number_rows(
+    rows: DataFrame, identity: list[str], key: str, start: int = 0, chosen: DataFrame | None = None
+) -> DataFrame:
+    """Add ``key`` like :func:`assign_keys`, sorting and storing only the
+    ``identity`` columns, however wide the rows are.
+
+    ``identity`` names non-null columns that identify a row and order the
+    numbers.  ``chosen`` holds the identities to keep (all of them by default).
+    """
+    numbered = assign_keys((rows if chosen is None else chosen).select(*identity), identity, key, start)
+    return rows.join(numbered, identity)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.functions import OPEN_END, day_ts
-from parcelhouse.operators.keys import assign_keys
+from parcelhouse.operators.keys import number_rows
 from parcelhouse.schemas import Entity, derived_value
 
 _SIG = "_ph_sig"
@@ -93,7 +93,7 @@ def build_history(staged: DataFrame, entity: Entity, run_ts: dt.datetime | None
         _run_stamp(run_ts, F.coalesce(F.col(_NEXT), eff)),
     )
     body = versions.select(*cols)
-    keyed = assign_keys(body, ["effective_date", key], entity.surrogate_key)
+    keyed = number_rows(body, ["effective_date", key], entity.surrogate_key)
     return keyed.select(*entity.dimension_columns)
 
 
@@ -133,7 +133,7 @@ def merge_day(
     body = candidates.select(
         *_version_columns(entity, day, F.lit(OPEN_END), F.lit(True), stamp, stamp)
     )
-    opened = assign_keys(body, [key], entity.surrogate_key, start=max_key).select(*entity.dimension_columns)
+    opened = number_rows(body, [key], entity.surrogate_key, start=max_key).select(*entity.dimension_columns)
     if untouched is None:
         return opened, opened, opened.limit(0)
     flagged = untouched.join(
