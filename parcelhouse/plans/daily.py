@@ -10,6 +10,8 @@ Storage below ``root`` (any Hadoop-compatible path):
 * ``dim_date/load_date=<d>`` and ``fact_delivery/load_date=<d>/year=/month=``:
   insert-only increments, written with dynamic partition overwrite;
 * ``fact_rejects/load_date=<d>``, ``fact_delivery_latest/as_of=<d>``;
+* ``merged/<table>/upto=<d>``: increments of many dates in few files, written
+  by :meth:`DailyLoad.merge_increments`; readers then skip the dates' folders;
 * ``fact_reloads/as_of=<d>/part=<n>``: facts recovered from earlier rejects;
 * ``rollups/<name>/upto=<d>/reloads=<n>``: the sums behind the marts over all
   facts up to that date and that many reloads; a run adds only what is new;
@@ -29,6 +31,7 @@ Time comes from ``as_of`` and ``run_ts``, never from the clock.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +42,9 @@ from parcelhouse.plans.warehouse import Warehouse, warehouse
 from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION, DELIVERIES, Entity
 from parcelhouse.session import apply_recommended_conf, scratch_path
 from parcelhouse.sources.extracts import extract_rows, read_extract_table, read_source_files
+from parcelhouse.sources.layouts import read_conformed_day
 from parcelhouse.sources.raw import land_raw, read_raw, stamp_ingest
-from parcelhouse.sources.storage import is_complete, list_children, path_exists
+from parcelhouse.sources.storage import is_complete, list_children, path_exists, write_table
 
 INGEST_JOBS = {
     "customers": "ingest_customers_csv", "drivers": "ingest_drivers_csv", "vehicles": "ingest_vehicles_api",
@@ -49,6 +53,8 @@ INGEST_JOBS = {
 }
 #: Tables written together share the commit of the last one written.
 COMMITTED_WITH = {"fact_rejects": "fact_delivery"}
+#: Tables stored by load date, and how their merged rows are partitioned.
+INCREMENT_TABLES = {"fact_delivery": ("year", "month"), "fact_rejects": (), "dim_date": ()}
 MART_NAMES = ("mart_customer_analytics", "mart_delivery_performance", "mart_resource_performance", "mart_financial_analytics")
 
 RELOAD_COLUMNS = [
@@ -66,14 +72,18 @@ class DailyLoad:
     """Daily loads into the warehouse stored under ``root``.
 
     Extracts are tables in ``source_dir``.  Entities that have a folder in
-    ``files_dir`` are read from its CSV or JSON files instead.
+    ``files_dir`` are read from its CSV or JSON files instead.  Those that have
+    one in ``received_dir`` are read as ``layouts.store_as_received`` stored
+    them, each date in its own layout, and conformed to the declared columns.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str, files_dir: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, files_dir: str | None = None,
+                 received_dir: str | None = None):
         self.spark = apply_recommended_conf(spark)
         self.source_dir = source_dir.rstrip("/")
         self.root = root.rstrip("/")
         self.files_dir = files_dir
+        self.received_dir = received_dir
 
     # ------------------------------------------------------------ storage
 
@@ -120,14 +130,50 @@ class DailyLoad:
         A date whose write was stopped stays invisible until a rerun has
         finished it.
         """
+        merged = self._merged(table)
+        parts = [self.spark.read.parquet(path) for _, path in merged]
+        recent = self._recent_increments(table, merged[-1][0] if merged else None)
+        if recent is not None:
+            parts.append(recent)
+        if not parts:
+            return None
+        rows = reduce(DataFrame.unionByName, parts)
+        return rows if before is None else rows.where(F.col("load_date") < F.lit(before))
+
+    def _recent_increments(self, table: str, after: dt.date | None, upto: dt.date | None = None) -> DataFrame | None:
+        """Committed rows from the folders of the dates in ``(after, upto]``."""
         path, bulk = f"{self.root}/{table}", self._bulk_date()
         committed = set(self._snapshot_dates(f"{self.root}/_commits/{COMMITTED_WITH.get(table, table)}"))
         stored = [_day(n.split("=", 1)[1]) for n in list_children(self.spark, path) if n.startswith("load_date=")]
-        days = [d for d in stored if (d in committed or (bulk is not None and d <= bulk)) and (before is None or d < before)]
+        days = [d for d in stored if (d in committed or (bulk is not None and d <= bulk))
+                and (after is None or d > after) and (upto is None or d <= upto)]
         if not days:
             return None
         return self.spark.read.parquet(path).where(F.col("load_date").isin(days))
 
+    def _merged(self, table: str) -> list[tuple[dt.date, str]]:
+        """Complete merges, oldest first, each with the last date it holds."""
+        root = f"{self.root}/merged/{table}"
+        found = [(_day(n.split("=", 1)[1]), f"{root}/{n}") for n in list_children(self.spark, root)]
+        return sorted((day, path) for day, path in found if is_complete(self.spark, path))
+
+    def merge_increments(self, upto: dt.date | str) -> None:
+        """Bring the increments of all dates up to ``upto``, a loaded date, from
+        a folder per date into few files: facts by year and month.
+
+        A row is merged once, not again by later merges.  Readers see the same
+        rows before, during and after a merge, and a stopped one can be
+        repeated.  The dates' own folders stay until their owner removes them.
+        """
+        day = _day(upto)
+        if not self.is_loaded(day):
+            raise ValueError(f"{day} is not loaded")
+        for table, partition_by in INCREMENT_TABLES.items():
+            merged = self._merged(table)
+            rows = self._recent_increments(table, merged[-1][0] if merged else None, day)
+            if rows is not None:
+                write_table(rows, f"{self.root}/merged/{table}/upto={day}", partition_by)
+
     def mart(self, name: str, upto: dt.date | None = None) -> DataFrame | None:
         """The newest complete version of a mart, for ``upto`` or earlier."""
         folder = f"{self.root}/marts/{name}"
@@ -183,17 +229,23 @@ class DailyLoad:
 
     # -------------------------------------------------------------- steps
 
+    def _extract(self, entity: Entity, day: dt.date) -> DataFrame | None:
+        """The rows that the entity's source delivered for ``day``."""
+        if self.received_dir and path_exists(self.spark, f"{self.received_dir}/{entity.source_table}"):
+            return read_conformed_day(self.spark, f"{self.received_dir}/{entity.source_table}", entity, day)
+        if self.files_dir and path_exists(self.spark, f"{self.files_dir}/{entity.source_table}"):
+            extract = read_source_files(self.spark, self.files_dir, entity)
+        else:
+            extract = read_extract_table(self.spark, self.source_dir, entity.source_table)
+        return extract_rows(extract.where(F.col("extract_date") == F.lit(day)), entity)
+
     def _ingest(self, entity: Entity, day: dt.date, run_ts: dt.datetime) -> int | None:
         path = f"{self.root}/raw/{entity.name}"
         table = f"raw_{entity.name}"
         if self._committed(table, day):
             return 0
-        if self.files_dir and path_exists(self.spark, f"{self.files_dir}/{entity.source_table}"):
-            extract = read_source_files(self.spark, self.files_dir, entity)
-        else:
-            extract = read_extract_table(self.spark, self.source_dir, entity.source_table)
-        rows = extract_rows(extract.where(F.col("extract_date") == F.lit(day)), entity)
-        if rows.isEmpty():
+        rows = self._extract(entity, day)
+        if rows is None or rows.isEmpty():
             return None
         land_raw(stamp_ingest(rows, entity, run_ts), path)
         n = read_raw(self.spark, path, entity, day).count()

@@ -6,6 +6,7 @@ brought to the entity's declared columns when it is read.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelhouse.schemas import Entity
-from parcelhouse.sources.storage import cluster_for_write, list_children
+from parcelhouse.sources.storage import cluster_for_write, list_children, path_exists
 
 
 def _declared_columns(extract: DataFrame, entity: Entity) -> dict[str, str]:
@@ -75,3 +76,11 @@ def read_conformed(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
         rows = conform(part, entity) if rows is None else rows.unionByName(conform(part, entity))
     return rows
 
+
+def read_conformed_day(spark: SparkSession, path: str, entity: Entity, day: dt.date) -> DataFrame | None:
+    """One date's extract stored by :func:`store_as_received`, conformed, or
+    None if there is none.  Only that date's folder is opened."""
+    folder = f"{path}/extract_date={day}"
+    if not path_exists(spark, folder):
+        return None
+    return conform(spark.read.parquet(folder).withColumn("extract_date", F.lit(day)), entity)

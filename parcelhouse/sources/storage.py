@@ -53,8 +53,9 @@ def folder_state(spark: SparkSession, path: str) -> int:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a whole table folder with ``df``."""
+    """Replace a whole table folder with ``df``, whatever the session's mode of
+    overwriting partitions is."""
     if partition_by:
-        cluster_for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        cluster_for_write(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
