@@ -446,7 +446,6 @@ REQUIRED_COLUMNS = {
         ("customer_id", True, 50), ("customer_name", True, 200), ("gender", False, 20), ("phone", False, 50),
         ("email", False, 200), ("commune", False, 100), ("district", False, 100), ("province", False, 100),
         ("country", False, 100), ("postal_code", False, 20), ("customer_type", False, 50),
-        ("loyalty_level", False, 50), ("preferred_contact", False, 50),
         ("effective_date", True, None), ("expiry_date", True, None),
     ],
     "dim_driver": [
@@ -463,22 +462,22 @@ REQUIRED_COLUMNS = {
     "dim_route": [
         ("route_id", True, 50), ("origin_country", False, 100), ("origin_province", False, 100),
         ("destination_country", False, 100), ("destination_province", False, 100), ("road_type", False, 50),
-        ("traffic_level", False, 50), ("region", False, 100),
+        ("region", False, 100),
         ("effective_date", True, None), ("expiry_date", True, None),
     ],
     "dim_package": [
-        ("package_id", True, 50), ("package_type", False, 50), ("size_category", False, 50),
+        ("package_id", True, 50), ("package_type", False, 50),
         ("effective_date", True, None), ("expiry_date", True, None),
     ],
     "dim_warehouse": [
         ("warehouse_id", True, 50), ("warehouse_name", True, 200), ("province", False, 100), ("country", False, 100),
-        ("manager_name", False, 200), ("contact_number", False, 50), ("operational_status", False, 50),
+        ("manager_name", False, 200), ("operational_status", False, 50),
         ("effective_date", True, None), ("expiry_date", True, None),
     ],
     "fact_delivery": [
         ("delivery_id", True, 50), ("date_key", True, None), ("customer_key", True, None), ("driver_key", True, None),
         ("vehicle_key", True, None), ("route_key", True, None), ("package_key", True, None),
-        ("warehouse_key", True, None), ("payment_method", False, 50), ("payment_status", False, 50),
+        ("warehouse_key", True, None), ("payment_status", False, 50),
         ("delivery_status", False, 50),
     ],
 }
