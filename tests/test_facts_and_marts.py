@@ -14,8 +14,9 @@ def test_duration_truncates_toward_zero(spark):
          (dt.datetime(2025, 1, 1, 10, 0, 0), None)],
         "departure_time timestamp_ntz, delivery_time timestamp_ntz",
     )
-    got = [r[0] for r in df.select(F.timestamp_diff("MINUTE", "departure_time", "delivery_time").cast("int")).collect()]
-    assert got == [1, -1, None]
+    others = ["extract_date", "delivery_id"] + [c for c in facts.KEY_COLUMNS + facts._MEASURES if c not in df.columns]
+    resolved = df.select("*", *[F.lit(None).cast("string").alias(c) for c in others])
+    assert [r.delivery_duration_min for r in facts.fact_body(resolved).collect()] == [1, -1, None]
 
 
 def test_exact_half_up_ratio(spark):

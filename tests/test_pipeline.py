@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from parcelhouse.operators import cleaning, marts, rollups
 from parcelhouse.plans import daily, dimensions, ingest, reports, staging
 from parcelhouse.plans.warehouse import Warehouse, reset_cache
-from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION, CUSTOMERS
+from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION, CUSTOMERS, ROUTES
+from parcelhouse.sources.raw import read_raw
 
 TABLES = sorted({e.source_table for e in ALL_ENTITIES})
 
@@ -87,17 +88,14 @@ def test_bootstrap_then_daily_equals_bulk(spark, few_days):
     assert _canon(loader.fact().select(*bulk.fact().columns)) == _canon(bulk.fact())
 
 
-def test_ingest_rerun_replaces_only_its_day(spark, data_dir):
-    from parcelhouse.schemas import ROUTES
-    from parcelhouse.sources.raw import read_raw
-
-    src = os.path.join(data_dir, "sf0.001")
-    root = tempfile.mkdtemp(prefix="parcelhouse-raw-") + "/routes"
-    first = ingest.ingest_entity(spark, src, ROUTES, raw_root=root)
-    n = first.count()
-    dates = sorted(r[0] for r in first.select("ingestion_date").distinct().collect())
-    again = ingest.ingest_entity(spark, src, ROUTES, raw_root=root, dates=[dates[-1]])
-    assert again.count() == n
+def test_ingest_rerun_replaces_only_its_day(spark, data_dir, tmp_root):
+    src, root = os.path.join(data_dir, "sf0.001"), f"{tmp_root}/raw"
+    first = _canon(ingest.ingest_entity(spark, src, ROUTES, raw_root=root).select("ingestion_date", "route_id", "road_type"))
+    last = dt.date.fromisoformat(max(day for day, _, _ in first))
+    table = spark.read.parquet(f"{src}/{ROUTES.source_table}.parquet")
+    table.withColumn("road_type", F.lit("rebuilt")).write.parquet(f"{tmp_root}/{ROUTES.source_table}.parquet")
+    again = ingest.ingest_entity(spark, tmp_root, ROUTES, raw_root=root, dates=[last]).select("ingestion_date", "route_id", "road_type")
+    assert _canon(again) == sorted((day, "rebuilt" if day == str(last) else road, route) for day, road, route in first)
     with pytest.raises(FileNotFoundError):
         read_raw(spark, root, ROUTES, "1999-01-01")
 
