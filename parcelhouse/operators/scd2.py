@@ -97,6 +97,15 @@ def build_history(staged: DataFrame, entity: Entity, run_ts: dt.datetime | None
     return keyed.select(*entity.dimension_columns)
 
 
+def changed_rows(dim: DataFrame, staged: DataFrame, entity: Entity) -> DataFrame:
+    """Staged rows of one day that open a version: those of a new key, and
+    those that differ from the key's current version (named in ``_ph_cur_id``)."""
+    current = dim.where(F.col("is_current")).select(F.col(entity.key).alias("_ph_cur_id"), _signature(entity).alias(_SIG))
+    joined = staged.join(current, staged[entity.key] == current["_ph_cur_id"], "left")
+    differs = ~_signature(entity).eqNullSafe(F.col(_SIG))
+    return joined.where(F.col("_ph_cur_id").isNull() | differs).select(*entity.staged_columns, "_ph_cur_id")
+
+
 def merge_day(
     dim: DataFrame | None,
     staged_day: DataFrame,
@@ -120,13 +129,7 @@ def merge_day(
         candidates = staged
         untouched = None
     else:
-        current = dim.where(F.col("is_current")).select(
-            F.col(key).alias("_ph_cur_id"), _signature(entity).alias(_SIG)
-        )
-        joined = staged.join(current, staged[key] == current["_ph_cur_id"], "left")
-        is_new = F.col("_ph_cur_id").isNull()
-        differs = ~_signature(entity).eqNullSafe(F.col(_SIG))
-        candidates = joined.where(is_new | differs).select(*entity.staged_columns, F.col("_ph_cur_id"))
+        candidates = changed_rows(dim, staged, entity)
         changed_keys = candidates.where(F.col("_ph_cur_id").isNotNull()).select(F.col(key).alias("_ph_chg"))
         candidates = candidates.drop("_ph_cur_id")
         untouched = dim

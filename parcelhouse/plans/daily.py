@@ -4,12 +4,15 @@ Storage below ``root`` (any Hadoop-compatible path):
 
 * ``raw/<entity>/ingestion_date=<d>``: landed extracts, one partition per day;
 * ``staging/<entity>/extract_date=<d>``: staged rows of each day;
-* ``dim/<dimension>/as_of=<d>``: one complete snapshot per day a dimension
-  changed; a run reads the latest completed snapshot before its date and
-  writes a new folder, never the one it reads;
+* ``dim/<dimension>``: a snapshot per date in shared parts
+  (:mod:`parcelhouse.sources.parted`): current versions in hash buckets, and the
+  versions that each date closed, stored once.  A date writes only the buckets
+  of keys that changed;
 * ``dim_date/load_date=<d>`` and ``fact_delivery/load_date=<d>/year=/month=``:
   insert-only increments, written with dynamic partition overwrite;
-* ``fact_rejects/load_date=<d>``, ``fact_delivery_latest/as_of=<d>``;
+* ``fact_rejects/load_date=<d>``;
+* ``fact_delivery_latest``: a snapshot per date in parts by the month in which a
+  delivery was first loaded; a date writes only the months it has news of;
 * ``merged/<table>/upto=<d>``: increments of many dates in few files, written
   by :meth:`DailyLoad.merge_increments`; readers then skip the dates' folders;
 * ``fact_reloads/as_of=<d>/part=<n>``: facts recovered from earlier rejects;
@@ -33,7 +36,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +46,7 @@ from parcelhouse.schemas import ALL_ENTITIES, BY_DIMENSION, DELIVERIES, Entity
 from parcelhouse.session import apply_recommended_conf, scratch_path
 from parcelhouse.sources.extracts import extract_rows, read_extract_table, read_source_files
 from parcelhouse.sources.layouts import read_conformed_day
+from parcelhouse.sources.parted import PART, PartedTable
 from parcelhouse.sources.raw import land_raw, read_raw, stamp_ingest
 from parcelhouse.sources.storage import is_complete, list_children, path_exists, write_table
 
@@ -57,6 +61,9 @@ COMMITTED_WITH = {"fact_rejects": "fact_delivery"}
 INCREMENT_TABLES = {"fact_delivery": ("year", "month"), "fact_rejects": (), "dim_date": ()}
 MART_NAMES = ("mart_customer_analytics", "mart_delivery_performance", "mart_resource_performance", "mart_financial_analytics")
 
+#: Parts of a dimension with the versions that a date closed start with this.
+CLOSED = "closed-"
+
 RELOAD_COLUMNS = [
     "fact_delivery_id", "delivery_id", "rejected_on", "date_key", "customer_key", "driver_key", "vehicle_key", "route_key",
     "package_key", "warehouse_key", "pickup_time", "departure_time", "delivery_time", "total_delivery_cost", "payment_status",
@@ -75,15 +82,18 @@ class DailyLoad:
     ``files_dir`` are read from its CSV or JSON files instead.  Those that have
     one in ``received_dir`` are read as ``layouts.store_as_received`` stored
     them, each date in its own layout, and conformed to the declared columns.
+    New dimensions keep their current versions in ``buckets`` parts; larger
+    ones need more, so that a few changes rewrite little.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str, files_dir: str | None = None,
-                 received_dir: str | None = None):
+                 received_dir: str | None = None, buckets: int = 16):
         self.spark = apply_recommended_conf(spark)
         self.source_dir = source_dir.rstrip("/")
         self.root = root.rstrip("/")
         self.files_dir = files_dir
         self.received_dir = received_dir
+        self.buckets = buckets
 
     # ------------------------------------------------------------ storage
 
@@ -112,17 +122,24 @@ class DailyLoad:
                 out.append(_day(name.split("=", 1)[1]))
         return sorted(out)
 
-    def latest_snapshot(self, folder: str, before: dt.date | None = None) -> DataFrame | None:
-        dates = [d for d in self._snapshot_dates(folder) if before is None or d < before]
-        if not dates:
-            return None
-        return self.spark.read.parquet(f"{folder}/as_of={dates[-1]}")
+    def _dimension_table(self, dimension: str) -> PartedTable:
+        return PartedTable(self.spark, f"{self.root}/dim/{dimension}")
+
+    def _latest_table(self) -> PartedTable:
+        return PartedTable(self.spark, f"{self.root}/fact_delivery_latest")
 
     def dimension(self, dimension: str, upto: dt.date) -> DataFrame | None:
-        dates = [d for d in self._snapshot_dates(f"{self.root}/dim/{dimension}") if d <= upto]
-        if not dates:
+        """All versions as they stood on a date, or None before the first load."""
+        table = self._dimension_table(dimension)
+        parts = table.parts(upto)
+        if parts is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/dim/{dimension}/as_of={dates[-1]}")
+        return table.read(parts) if parts else _empty_dimension(self.spark, BY_DIMENSION[dimension])
+
+    def latest_deliveries(self, upto: dt.date | None = None) -> DataFrame | None:
+        """Each delivery's latest state, or None if none is stored."""
+        table = self._latest_table()
+        return table.read(table.parts(upto) or {})
 
     def increments(self, table: str, before: dt.date | None = None) -> DataFrame | None:
         """The committed rows of a table stored by ``load_date``, or None.
@@ -189,7 +206,7 @@ class DailyLoad:
         return [n for n in list_children(self.spark, f"{self.root}/marts/{name}/as_of={day}") if n.startswith("version=")]
 
     def latest_dimension_date(self) -> dt.date | None:
-        days = [d for dim in BY_DIMENSION for d in self._snapshot_dates(f"{self.root}/dim/{dim}")]
+        days = [d for dim in BY_DIMENSION for d in self._dimension_table(dim).dates()]
         return max(days) if days else None
 
     # ---------------------------------------------------------------- run
@@ -268,15 +285,29 @@ class DailyLoad:
         return out, n
 
     def _dimension(self, dimension: str, entity: Entity, staged: DataFrame, day: dt.date, run_ts: dt.datetime) -> int:
-        folder = f"{self.root}/dim/{dimension}"
-        if is_complete(self.spark, f"{folder}/as_of={day}"):
+        table = self._dimension_table(dimension)
+        if day in table.dates():
             return 0
-        prev = self.latest_snapshot(folder, before=day)
-        max_key = 0 if prev is None else int(prev.agg(F.max(entity.surrogate_key)).first()[0] or 0)
-        nxt, opened, _ = scd2.merge_day(prev, staged, entity, day, run_ts, max_key)
-        nxt.write.mode("overwrite").parquet(f"{folder}/as_of={day}")
-        written = self.spark.read.parquet(f"{folder}/as_of={day}")
-        return written.where(F.col("effective_date") == F.lit(day)).count()
+        parts = table.parts(before=day)
+        buckets = {name: written for name, written in (parts or {}).items() if not name.startswith(CLOSED)}
+        current, max_key, bucket = table.read(buckets), 0, _bucket(entity, self._bucket_count(buckets))
+        if current is not None:
+            changed = scd2.changed_rows(current, staged.select(*entity.staged_columns), entity)
+            touched = [r[0] for r in changed.select(bucket).distinct().collect()]
+            if not touched:
+                table.write(day, None, parts)
+                return 0
+            # The largest key is always that of a current version.
+            max_key = int(current.agg(F.max(entity.surrogate_key)).first()[0])
+            current = table.read({name: written for name, written in buckets.items() if name in touched})
+            staged = staged.where(bucket.isin(touched))
+        versions = scd2.merge_day(current, staged, entity, day, run_ts, max_key)[0]
+        written = table.read(table.write(day, _in_parts(versions, bucket, day), parts))
+        return 0 if written is None else written.where(F.col("effective_date") == F.lit(day)).count()
+
+    def _bucket_count(self, buckets: dict[str, dt.date]) -> int:
+        """The number of buckets a dimension was stored in, or the one for new ones."""
+        return int(next(iter(buckets)).split("of")[1]) if buckets else self.buckets
 
     def _dim_date(self, staged: DataFrame, day: dt.date) -> int:
         if self._committed("dim_date", day):
@@ -311,13 +342,22 @@ class DailyLoad:
         facts.rejected_rows(resolved).withColumn("load_date", F.lit(day)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "load_date"
         ).parquet(f"{self.root}/fact_rejects")
-        latest_day = facts.build_latest(resolved)
-        prev = self.latest_snapshot(f"{self.root}/fact_delivery_latest", before=day)
-        facts.merge_latest(prev, latest_day).write.mode("overwrite").parquet(f"{self.root}/fact_delivery_latest/as_of={day}")
+        self._latest(facts.build_latest(resolved), day)
         n = self._day_rows("fact_delivery", day)
         self._commit("fact_delivery", day, n)
         return n
 
+    def _latest(self, news: DataFrame, day: dt.date) -> None:
+        """Upsert one date's deliveries into the months that hold them."""
+        table = self._latest_table()
+        parts = table.parts(before=day)
+        stored = table.read(parts or {})
+        if stored is not None:
+            known = stored.join(news.select("delivery_id"), "delivery_id", "left_semi")
+            touched = {r[0] for r in known.select(_first_month()).distinct().collect()} | {f"{day:%Y-%m}"}
+            stored = table.read({name: written for name, written in parts.items() if name in touched})
+        table.write(day, facts.merge_latest(stored, news).withColumn(PART, _first_month()), parts)
+
     def _day_rows(self, table: str, day: dt.date) -> int:
         """Rows a day's increment stored (an empty increment writes no folder)."""
         if not path_exists(self.spark, f"{self.root}/{table}/load_date={day}"):
@@ -428,7 +468,8 @@ class DailyLoad:
         is repeated: its tables count once ``_commits/bulk`` exists."""
         wh = built or Warehouse(self.spark, self.source_dir, root=f"{self.root}/_bulk", until=until)
         for dimension in BY_DIMENSION:
-            wh.dimension(dimension).write.mode("overwrite").parquet(f"{self.root}/dim/{dimension}/as_of={until}")
+            bucket = _bucket(BY_DIMENSION[dimension], self.buckets)
+            self._dimension_table(dimension).write(until, _in_parts(wh.dimension(dimension), bucket, until), None)
         wh.dim_date().withColumn("load_date", F.col("effective_date")).write.mode("overwrite").partitionBy("load_date").parquet(
             f"{self.root}/dim_date"
         )
@@ -436,7 +477,7 @@ class DailyLoad:
         facts.rejected_rows(wh.resolved()).withColumn("load_date", F.col("extract_date")).write.mode("overwrite").partitionBy("load_date").parquet(
             f"{self.root}/fact_rejects"
         )
-        wh.latest().write.mode("overwrite").parquet(f"{self.root}/fact_delivery_latest/as_of={until}")
+        self._latest_table().write(until, wh.latest().withColumn(PART, _first_month()), None)
         self._commit("bulk", until, 0)
 
     def is_fresh(self) -> bool:
@@ -465,6 +506,20 @@ class DailyLoad:
         return self.spark.createDataFrame(rows, "table_name string, row_count long, current_rows long")
 
 
+def _first_month() -> Column:
+    """The name of the part that holds a delivery's latest state."""
+    return F.date_format("first_loaded", "yyyy-MM")
+
+
+def _bucket(entity: Entity, count: int) -> Column:
+    """The name of the part that holds a key's current version."""
+    return F.concat(F.pmod(F.xxhash64(entity.key), F.lit(count)).cast("string"), F.lit(f"of{count}"))
+
+
+def _in_parts(versions: DataFrame, bucket: Column, day: dt.date) -> DataFrame:
+    return versions.withColumn(PART, F.when(F.col("is_current"), bucket).otherwise(F.lit(f"{CLOSED}{day}")))
+
+
 def _empty_dimension(spark: SparkSession, entity: Entity) -> DataFrame:
     """A dimension with no versions, typed like a built one."""
     rows = spark.createDataFrame([], StructType(entity.raw_schema.fields).add("extract_date", "date"))

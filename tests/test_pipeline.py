@@ -62,6 +62,7 @@ def test_stopped_replay_resumes_and_equals_bulk(spark, few_days, monkeypatch):
         assert _canon(loader.dimension(dim, last)) == _canon(bulk.dimension(dim)), dim
     fact_cols = [c for c in bulk.fact().columns]
     assert _canon(loader.fact().select(*fact_cols)) == _canon(bulk.fact())
+    assert _canon(loader.latest_deliveries()) == _canon(bulk.latest())
     assert _canon(loader.increments("dim_date").drop("load_date")) == _canon(bulk.dim_date())
     removed = spark.read.parquet(f"{loader.root}/quarantine/customers")
     assert _canon(removed) == _canon(cleaning.quarantine(bulk.extract(CUSTOMERS), CUSTOMERS))
@@ -86,6 +87,7 @@ def test_bootstrap_then_daily_equals_bulk(spark, few_days):
     for dim in BY_DIMENSION:
         assert _canon(loader.dimension(dim, dates[-1])) == _canon(bulk.dimension(dim)), dim
     assert _canon(loader.fact().select(*bulk.fact().columns)) == _canon(bulk.fact())
+    assert _canon(loader.latest_deliveries()) == _canon(bulk.latest())
 
 
 def test_ingest_rerun_replaces_only_its_day(spark, data_dir, tmp_root):
