@@ -14,7 +14,8 @@ Storage below ``root`` (any Hadoop-compatible path):
 * ``fact_delivery_latest``: a snapshot per date in parts by the month in which a
   delivery was first loaded; a date writes only the months it has news of;
 * ``merged/<table>/upto=<d>``: increments of many dates in few files, written
-  by :meth:`DailyLoad.merge_increments`; readers then skip the dates' folders;
+  by :meth:`DailyLoad.merge_increments` and :meth:`DailyLoad.bootstrap`; readers
+  then skip the dates' folders;
 * ``fact_reloads/as_of=<d>/part=<n>``: facts recovered from earlier rejects;
 * ``rollups/<name>/upto=<d>/reloads=<n>``: the sums behind the marts over all
   facts up to that date and that many reloads; a run adds only what is new;
@@ -159,10 +160,10 @@ class DailyLoad:
 
     def _recent_increments(self, table: str, after: dt.date | None, upto: dt.date | None = None) -> DataFrame | None:
         """Committed rows from the folders of the dates in ``(after, upto]``."""
-        path, bulk = f"{self.root}/{table}", self._bulk_date()
+        path = f"{self.root}/{table}"
         committed = set(self._snapshot_dates(f"{self.root}/_commits/{COMMITTED_WITH.get(table, table)}"))
         stored = [_day(n.split("=", 1)[1]) for n in list_children(self.spark, path) if n.startswith("load_date=")]
-        days = [d for d in stored if (d in committed or (bulk is not None and d <= bulk))
+        days = [d for d in stored if d in committed
                 and (after is None or d > after) and (upto is None or d <= upto)]
         if not days:
             return None
@@ -172,7 +173,7 @@ class DailyLoad:
         """Complete merges, oldest first, each with the last date it holds."""
         root = f"{self.root}/merged/{table}"
         found = [(_day(n.split("=", 1)[1]), f"{root}/{n}") for n in list_children(self.spark, root)]
-        return sorted((day, path) for day, path in found if is_complete(self.spark, path))
+        return sorted((day, path) for day, path in found if self.is_loaded(day) and is_complete(self.spark, path))
 
     def merge_increments(self, upto: dt.date | str) -> None:
         """Bring the increments of all dates up to ``upto``, a loaded date, from
@@ -470,13 +471,14 @@ class DailyLoad:
         for dimension in BY_DIMENSION:
             bucket = _bucket(BY_DIMENSION[dimension], self.buckets)
             self._dimension_table(dimension).write(until, _in_parts(wh.dimension(dimension), bucket, until), None)
-        wh.dim_date().withColumn("load_date", F.col("effective_date")).write.mode("overwrite").partitionBy("load_date").parquet(
-            f"{self.root}/dim_date"
-        )
-        wh.fact().write.mode("overwrite").partitionBy("load_date", "year", "month").parquet(f"{self.root}/fact_delivery")
-        facts.rejected_rows(wh.resolved()).withColumn("load_date", F.col("extract_date")).write.mode("overwrite").partitionBy("load_date").parquet(
-            f"{self.root}/fact_rejects"
-        )
+        increments = {
+            "dim_date": wh.dim_date().withColumn("load_date", F.col("effective_date")),
+            "fact_delivery": wh.fact(),
+            "fact_rejects": facts.rejected_rows(wh.resolved()).withColumn("load_date", F.col("extract_date")),
+        }
+        for table, rows in increments.items():  # few files, as merge_increments leaves them
+            if not rows.isEmpty():
+                write_table(rows, f"{self.root}/merged/{table}/upto={until}", INCREMENT_TABLES[table])
         self._latest_table().write(until, wh.latest().withColumn(PART, _first_month()), None)
         self._commit("bulk", until, 0)
 
