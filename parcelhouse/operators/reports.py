@@ -35,6 +35,15 @@ def _valid_version(rows: DataFrame, dim: DataFrame, id_col: str, day: str, cols:
     return rows.join(v, cond, "left").drop(f"{prefix}id", f"{prefix}eff", f"{prefix}exp")
 
 
+def _named_version(rows: DataFrame, dim: DataFrame, key: str, id_col: str, day: str, cols: list[str], how: str) -> DataFrame:
+    """Join each row to the ID its surrogate ``key`` names and, in ``_v``, to
+    that ID's version valid on ``day`` (null if there is none).  The versions
+    are listed per surrogate key first, so rows are shuffled once at most."""
+    versions = dim.groupBy(id_col).agg(F.collect_list(F.struct("effective_date", "expiry_date", *cols)).alias("_v"))
+    valid = F.filter("_v", lambda v: (v["effective_date"] <= F.col(day)) & (F.col(day) < v["expiry_date"]))
+    return rows.join(dim.select(key, id_col).join(versions, id_col), key, how).withColumn("_v", F.get(valid, F.lit(0)))
+
+
 def _key_to_id(dim: DataFrame, dimension: str, business_key: str, *extra: str) -> DataFrame:
     return dim.select(f"{dimension}_key", business_key, *extra)
 
@@ -252,18 +261,15 @@ def fact_foreign_key_check(fact: DataFrame, dims: dict[str, DataFrame], dim_date
 
 def dimension_as_of(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each fact with the customer version valid on its delivery date."""
-    rows = fact.select("fact_delivery_id", "delivery_id", F.col("customer_key").alias("loaded_key"),
-                       F.to_date("delivery_time").alias("_day")).join(
-        dim_customer.select(F.col("customer_key").alias("loaded_key"), "customer_id"), "loaded_key", "left"
-    )
-    v = _valid_version(rows, dim_customer, "customer_id", "_day",
-                       ["customer_key", "loyalty_level", "customer_type", "province"], "_v_")
+    rows = fact.select("fact_delivery_id", "delivery_id", "customer_key", F.to_date("delivery_time").alias("_day"))
+    v = _named_version(rows, dim_customer, "customer_key", "customer_id", "_day",
+                       ["customer_key", "loyalty_level", "customer_type", "province"], "left")
     return v.select(
-        "fact_delivery_id", "delivery_id", "customer_id", "loaded_key",
-        F.col("_v_customer_key").alias("customer_key_at_delivery"),
-        F.col("_v_loyalty_level").alias("loyalty_level_at_delivery"),
-        F.col("_v_customer_type").alias("customer_type_at_delivery"),
-        F.col("_v_province").alias("province_at_delivery"),
+        "fact_delivery_id", "delivery_id", "customer_id", F.col("customer_key").alias("loaded_key"),
+        F.col("_v.customer_key").alias("customer_key_at_delivery"),
+        F.col("_v.loyalty_level").alias("loyalty_level_at_delivery"),
+        F.col("_v.customer_type").alias("customer_type_at_delivery"),
+        F.col("_v.province").alias("province_at_delivery"),
     )
 
 
@@ -271,14 +277,14 @@ def vehicle_compliance_check(fact: DataFrame, dim_vehicle: DataFrame) -> DataFra
     """Deliveries made with lapsed insurance or an overdue service."""
     rows = fact.where(F.col("delivery_time").isNotNull()).select(
         "fact_delivery_id", "vehicle_key", F.to_date("delivery_time").alias("delivery_date")
-    ).join(dim_vehicle.select("vehicle_key", "vehicle_id"), "vehicle_key", "inner")
-    v = _valid_version(rows, dim_vehicle, "vehicle_id", "delivery_date", ["insurance_expiry", "next_service_date", "vehicle_key"], "_v_")
-    v = v.where(F.col("_v_vehicle_key").isNotNull())
-    lapsed = F.coalesce(F.col("_v_insurance_expiry") < F.col("delivery_date"), F.lit(False))
-    overdue = F.coalesce(F.col("_v_next_service_date") < F.col("delivery_date"), F.lit(False))
+    )
+    v = _named_version(rows, dim_vehicle, "vehicle_key", "vehicle_id", "delivery_date", ["insurance_expiry", "next_service_date"], "inner")
+    v = v.where(F.col("_v").isNotNull())
+    lapsed = F.coalesce(F.col("_v.insurance_expiry") < F.col("delivery_date"), F.lit(False))
+    overdue = F.coalesce(F.col("_v.next_service_date") < F.col("delivery_date"), F.lit(False))
     days = F.greatest(
-        F.when(lapsed, F.datediff("delivery_date", "_v_insurance_expiry")),
-        F.when(overdue, F.datediff("delivery_date", "_v_next_service_date")),
+        F.when(lapsed, F.datediff("delivery_date", "_v.insurance_expiry")),
+        F.when(overdue, F.datediff("delivery_date", "_v.next_service_date")),
     )
     return v.where(lapsed | overdue).select(
         "fact_delivery_id", "vehicle_id", "delivery_date", lapsed.alias("insurance_lapsed"),
@@ -290,14 +296,14 @@ def driver_license_check(fact: DataFrame, dim_driver: DataFrame) -> DataFrame:
     """Deliveries by a driver with an expired licence or not Active."""
     rows = fact.where(F.col("delivery_time").isNotNull()).select(
         "fact_delivery_id", "driver_key", F.to_date("delivery_time").alias("delivery_date")
-    ).join(dim_driver.select("driver_key", "driver_id"), "driver_key", "inner")
-    v = _valid_version(rows, dim_driver, "driver_id", "delivery_date", ["license_expiry", "status", "driver_key"], "_v_")
-    v = v.where(F.col("_v_driver_key").isNotNull())
-    expired = F.coalesce(F.col("_v_license_expiry") < F.col("delivery_date"), F.lit(False))
-    inactive = ~F.coalesce(F.col("_v_status") == "Active", F.lit(False))
+    )
+    v = _named_version(rows, dim_driver, "driver_key", "driver_id", "delivery_date", ["license_expiry", "status"], "inner")
+    v = v.where(F.col("_v").isNotNull())
+    expired = F.coalesce(F.col("_v.license_expiry") < F.col("delivery_date"), F.lit(False))
+    inactive = ~F.coalesce(F.col("_v.status") == "Active", F.lit(False))
     return v.where(expired | inactive).select(
         "fact_delivery_id", "driver_id", "delivery_date", expired.alias("license_expired"),
-        inactive.alias("not_active"), F.col("_v_status").alias("status"),
+        inactive.alias("not_active"), F.col("_v.status").alias("status"),
     )
 
 
