@@ -474,7 +474,7 @@ class DailyLoad:
         increments = {
             "dim_date": wh.dim_date().withColumn("load_date", F.col("effective_date")),
             "fact_delivery": wh.fact(),
-            "fact_rejects": facts.rejected_rows(wh.resolved()).withColumn("load_date", F.col("extract_date")),
+            "fact_rejects": wh.rejected_rows().withColumn("load_date", F.col("extract_date")),
         }
         for table, rows in increments.items():  # few files, as merge_increments leaves them
             if not rows.isEmpty():
