@@ -52,3 +52,15 @@ def test_numbers_follow_the_identity_and_skip_what_is_not_chosen(spark):
     numbered = number_rows(rows, ["id"], "number", start=100, chosen=rows.where(F.col("id") >= "k010"))
     assert sorted((r.number, r.id, r.text) for r in numbered.collect()) == [
         (91 + n, f"k{n:03}", "wide" * n) for n in range(10, 50)]
+
+
+def test_small_dimensions_are_broadcast_to_busy_ids(spark, tmp_root):
+    ids = ", ".join(f"{key} string" for _, key in FACT_REFERENCES)
+    rows = [(DAYS[1], f"d{n}", *["x"] * 6, dt.datetime(2025, 1, 9)) for n in range(300)]
+    staged = spark.createDataFrame(rows, f"extract_date date, delivery_id string, {ids}, delivery_time timestamp_ntz")
+    dims = {}
+    for dim, _ in FACT_REFERENCES:
+        _versions(spark, dim, [("x", 7, DAYS[0], END)]).write.parquet(f"{tmp_root}/{dim}")
+        dims[dim] = spark.read.parquet(f"{tmp_root}/{dim}")
+    plan = facts.resolve_keys(staged, dims, part_rows=100)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
