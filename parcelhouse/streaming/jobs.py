@@ -2,15 +2,18 @@
 
 Each job reads a landed raw folder (``ingestion_date=<d>`` partitions) as a
 file stream and handles every micro-batch in ``foreachBatch``.  The state a
-job keeps is a versioned table: batch ``n`` reads the latest complete
-version older than ``n``, merges its rows and writes version ``n``.  Every
-merge takes a minimum per key (the least row of a day, the earliest day of
-a delivery), which is associative, commutative and idempotent, so
+job keeps is a versioned table: batch ``n`` reads complete versions older
+than ``n`` and writes version ``n``.  Every merge takes a minimum per key (the
+least row of a day, the earliest day of a delivery), which is associative,
+commutative and idempotent, so
 
 * a batch replayed after a restart rewrites the same version (exactly once);
 * the result does not depend on how files are grouped into batches or on
   the order in which late files arrive.
 
+The daily counts store each batch's rows once, in its own version.  Only
+deliveries that earlier batches hold too are worked out again.
+
 The streaming checkpoint and the state live below a folder the caller gives
 (on a cluster, in the shared checkpoint folder).
 """
@@ -18,6 +21,7 @@ The streaming checkpoint and the state live below a folder the caller gives
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +46,18 @@ class VersionedTable:
                 out.append(int(name[2:]))
         return sorted(out)
 
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/v={version}")
+
     def latest(self, before: int | None = None) -> DataFrame | None:
         vs = [v for v in self.versions() if before is None or v < before]
-        return None if not vs else self.spark.read.parquet(f"{self.root}/v={vs[-1]}")
+        return None if not vs else self.read(vs[-1])
+
+    def all(self, before: int | None = None) -> DataFrame | None:
+        """The rows of all complete versions, each with its ``version``."""
+        parts = [self.read(v).withColumn("version", F.lit(v))
+                 for v in self.versions() if before is None or v < before]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
@@ -68,14 +81,20 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _cleaned(batch: DataFrame, entity: Entity) -> DataFrame:
+    """Cleaned batch rows that have a key."""
+    rows = batch.select(*entity.raw_columns, F.col("ingestion_date").alias("extract_date"))
+    return cleaning.clean_text(rows, entity).where(F.col(entity.key).isNotNull())
+
+
+def _row_of(entity: Entity) -> Column:
+    return F.struct(*[F.col(c) for c in entity.raw_columns])
+
+
 def _least_per_day(batch: DataFrame, entity: Entity) -> DataFrame:
     """Cleaned batch rows reduced to the least row per (day, key), as a
     ``(extract_date, key, _row)`` frame whose ``_row`` struct merges by min."""
-    rows = batch.select(*entity.raw_columns, F.col("ingestion_date").alias("extract_date"))
-    cleaned = cleaning.clean_text(rows, entity).where(F.col(entity.key).isNotNull())
-    return cleaned.groupBy("extract_date", entity.key).agg(
-        F.min(F.struct(*[F.col(c) for c in entity.raw_columns])).alias("_row")
-    )
+    return _cleaned(batch, entity).groupBy("extract_date", entity.key).agg(F.min(_row_of(entity)).alias("_row"))
 
 
 def _merge_min(state: DataFrame | None, new: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -95,22 +114,60 @@ def _typed(state_rows: DataFrame, entity: Entity, run_ts: dt.datetime | None = N
 
 # ------------------------------------------------------- daily delivery counts
 
+_ID_HASH = "_ph_id"
+
+
+def _deliveries_again(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Hashes of the delivery IDs in both tables, as small as they can travel.
+    IDs that only share a hash are listed too, which costs a little work."""
+    ids = lambda rows: rows.select(F.xxhash64(DELIVERIES.key).alias(_ID_HASH))
+    return ids(earlier).join(ids(new), _ID_HASH, "left_semi").distinct()
+
+
+def _by_id_hash(rows: DataFrame, hashes: DataFrame, few: bool, how: str) -> DataFrame:
+    """Rows whose delivery ID is (``left_semi``) or is not (``left_anti``)
+    among ``hashes``; if those are few, the rows stay where they are."""
+    return rows.withColumn(_ID_HASH, F.xxhash64(DELIVERIES.key)).join(
+        F.broadcast(hashes) if few else hashes, _ID_HASH, how).drop(_ID_HASH)
+
+
 def delivery_daily_counts(spark: SparkSession, raw_path: str, work: str, files_per_batch: int = 8) -> DataFrame:
     """Keep per-pickup-day delivery counts and revenue up to date from the
     raw delivery stream; the first staged row of each delivery counts, and
-    rows arriving late update their day however late they are."""
+    rows arriving late update their day however late they are.
+
+    A batch adds its new deliveries to the counts.  For those seen before, it
+    takes back what their first row had added and adds what it is now.
+    """
     first = VersionedTable(spark, f"{work}/first_rows")
+    again = VersionedTable(spark, f"{work}/seen_again")
     counts = VersionedTable(spark, f"{work}/counts")
 
+    def count(first_rows: DataFrame) -> DataFrame:
+        rows = first_rows.select(F.col("_first.extract_date").alias("extract_date"), F.col("_first._row").alias("_row"))
+        return daily_counts(_typed(rows, DELIVERIES))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_day = _least_per_day(batch, DELIVERIES)
-        new = per_day.select(DELIVERIES.key, F.struct("extract_date", "_row").alias("_first"))
-        state = _merge_min(first.latest(before=batch_id), new, [DELIVERIES.key], "_first")
-        first.write(state, batch_id)
-        stored = first.latest()
-        rows = stored.select(F.col("_first.extract_date").alias("extract_date"), F.col("_first._row").alias("_row"))
-        typed = _typed(rows, DELIVERIES)
-        counts.write(daily_counts(typed), batch_id)
+        rows = _cleaned(batch, DELIVERIES).select(
+            DELIVERIES.key, F.struct("extract_date", _row_of(DELIVERIES).alias("_row")).alias("_first"))
+        first.write(_merge_min(None, rows, [DELIVERIES.key], "_first"), batch_id)
+        new, earlier = first.read(batch_id), first.all(before=batch_id)
+        if earlier is None:
+            counts.write(count(new), batch_id)
+            return
+        earlier = earlier.drop("version")
+        again.write(_deliveries_again(new, earlier), batch_id)
+        hashes = again.read(batch_id)
+        few = hashes.count() <= cleaning.FEW_KEYS
+        before = _by_id_hash(earlier, hashes, few, "left_semi")
+        now = _merge_min(before, _by_id_hash(new, hashes, few, "left_semi"), [DELIVERIES.key], "_first")
+        added = count(_by_id_hash(new, hashes, few, "left_anti").unionByName(now))
+        taken = count(_merge_min(None, before, [DELIVERIES.key], "_first"))
+        sums = ("deliveries", "delivered", "revenue")
+        changes = added.unionByName(taken.select("pickup_date", *[(-F.col(c)).alias(c) for c in sums]))
+        total = counts.latest(before=batch_id).unionByName(changes).groupBy("pickup_date").agg(
+            *[F.sum(c).cast(added.schema[c].dataType).alias(c) for c in sums])
+        counts.write(total.where("deliveries > 0"), batch_id)
 
     _run(_raw_stream(spark, raw_path, DELIVERIES, files_per_batch), handle, f"{work}/_checkpoint")
     return counts.latest()
