@@ -11,7 +11,7 @@ commutative and idempotent, so
 * the result does not depend on how files are grouped into batches or on
   the order in which late files arrive.
 
-The daily counts store each batch's rows once, in its own version.  Only
+The delivery jobs store each batch's rows once, in its own version.  Only
 deliveries that earlier batches hold too are worked out again.
 
 The streaming checkpoint and the state live below a folder the caller gives
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.operators import cleaning, facts, scd2
-from parcelhouse.schemas import CUSTOMERS, DELIVERIES, Entity
+from parcelhouse.schemas import CUSTOMERS, DELIVERIES, FACT_REFERENCES, Entity
 from parcelhouse.sources.raw import raw_schema_with_metadata
 from parcelhouse.sources.storage import is_complete, list_children
 
@@ -201,23 +201,39 @@ def delivery_fact_stream(spark: SparkSession, raw_path: str, dims: dict[str, Dat
     rejects side output.  Returns ``(facts, rejects)``.
     """
     days = VersionedTable(spark, f"{work}/staged_days")
+    resolved = VersionedTable(spark, f"{work}/resolved")
     loaded = VersionedTable(spark, f"{work}/fact")
     rejected = VersionedTable(spark, f"{work}/rejects")
+    again = VersionedTable(spark, f"{work}/seen_again")
+    ids = [key for _, key in FACT_REFERENCES]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_day = _least_per_day(batch, DELIVERIES).select(
-            "extract_date", DELIVERIES.key, "_row"
-        )
-        state = _merge_min(days.latest(before=batch_id), per_day, ["extract_date", DELIVERIES.key], "_row")
-        days.write(state, batch_id)
-        staged = _typed(days.latest(), DELIVERIES)
-        resolved = facts.resolve_keys(facts.staged_delivery_view(staged), dims)
-        accepted = facts.first_loads(facts.fact_body(resolved.where(facts.all_resolved(resolved))))
-        loaded.write(accepted, batch_id)
-        rejected.write(facts.rejects(resolved), batch_id)
+        days.write(_least_per_day(batch, DELIVERIES), batch_id)
+        rows, earlier = days.read(batch_id), days.all(before=batch_id)
+        seen = _deliveries_again(rows, rows.limit(0) if earlier is None else earlier).localCheckpoint()
+        if earlier is not None:
+            few = seen.count() <= cleaning.FEW_KEYS
+            known = _by_id_hash(earlier.drop("version"), seen, few, "left_semi")
+            merged = _merge_min(known, _by_id_hash(rows, seen, few, "left_semi"), ["extract_date", DELIVERIES.key], "_row")
+            rows = _by_id_hash(rows, seen, few, "left_anti").unionByName(merged)
+        staged = facts.staged_delivery_view(_typed(rows, DELIVERIES))
+        resolved.write(facts.resolve_keys(staged, dims).drop(*ids), batch_id)
+        keyed = resolved.read(batch_id)
+        loaded.write(facts.loaded_rows(keyed).select(*STREAM_FACT_COLUMNS), batch_id)
+        rejected.write(facts.rejects(keyed), batch_id)
+        again.write(seen, batch_id)  # last: from here on it replaces what earlier batches stored for these deliveries
+
+    def newest(table: VersionedTable) -> DataFrame:
+        """Rows of each delivery from the last batch that worked it out."""
+        replaced = again.all().groupBy(_ID_HASH).agg(F.max("version").alias("_ph_by"))
+        few = replaced.count() <= cleaning.FEW_KEYS
+        rows = table.all().withColumn(_ID_HASH, F.xxhash64(DELIVERIES.key))
+        kept = rows.join(F.broadcast(replaced) if few else replaced, _ID_HASH, "left").where(
+            F.col("_ph_by").isNull() | (F.col("version") >= F.col("_ph_by")))
+        return kept.drop(_ID_HASH, "_ph_by", "version")
 
     _run(_raw_stream(spark, raw_path, DELIVERIES, files_per_batch), handle, f"{work}/_checkpoint")
-    return loaded.latest().select(*STREAM_FACT_COLUMNS), rejected.latest()
+    return newest(loaded), newest(rejected)
 
 
 # ---------------------------------------------------- customer dimension

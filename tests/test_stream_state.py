@@ -1,5 +1,7 @@
 """Delivery streams store each batch's rows once and correct earlier batches."""
 
+import datetime as dt
+
 from helpers import d, raw_rows
 
 from parcelhouse.schemas import DELIVERIES, FACT_REFERENCES
@@ -29,3 +31,17 @@ def test_counts_take_back_what_a_later_first_row_replaces(spark, tmp_root):
     stored = [spark.read.parquet(f"{work}/first_rows/v={v}").count() for v in range(3)]
     assert stored == [2, 2, 2]  # no batch stores earlier rows again
 
+
+def test_facts_of_a_batch_replace_earlier_ones(spark, tmp_root):
+    raw, work = f"{tmp_root}/raw", f"{tmp_root}/work"
+    dims = {dim: spark.createDataFrame([(7, "known", DAYS[0], dt.date(9999, 12, 31))],
+                                       f"{dim}_key long, {key} string, effective_date date, expiry_date date")
+            for dim, key in FACT_REFERENCES}
+    _land(spark, raw, DAYS[1:])
+    jobs.delivery_fact_stream(spark, raw, dims, work, files_per_batch=1)
+    _land(spark, raw, DAYS[:1])
+    loaded, rejects = jobs.delivery_fact_stream(spark, raw, dims, work, files_per_batch=1)
+    assert sorted((r.delivery_id, r.date_key) for r in loaded.collect()) == [("a", 20250101), ("new 1", 20250101), ("new 3", 20250103)]
+    assert [(r.extract_date, r.delivery_id) for r in rejects.collect()] == [(DAYS[1], "new 2")]
+    stored = [spark.read.parquet(f"{work}/staged_days/v={v}").count() for v in range(3)]
+    assert stored == [2, 2, 2]
