@@ -5,6 +5,7 @@ from parcelhouse.functions.columns import (
     OPEN_END,
     blank_to_null,
     day_ts,
+    pack_id,
     parse_bool_text,
     parse_date_text,
     parse_decimal_text,
@@ -14,10 +15,11 @@ from parcelhouse.functions.columns import (
     ratio,
     strip_spaces,
     to_decimal,
+    unpack_id,
 )
 
 __all__ = [
-    "OPEN_END", "blank_to_null", "day_ts", "parse_bool_text", "parse_date_text",
+    "OPEN_END", "blank_to_null", "day_ts", "pack_id", "parse_bool_text", "parse_date_text",
     "parse_decimal_text", "parse_flag", "parse_int_text", "parse_timestamp_text", "ratio",
-    "strip_spaces", "to_decimal",
+    "strip_spaces", "to_decimal", "unpack_id",
 ]
