@@ -14,8 +14,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from parcelhouse.functions import ratio
+from parcelhouse.functions import pack_id, ratio
 from parcelhouse.operators.marts import COMPLETED, customer_metrics, preferred_payment
 from parcelhouse.schemas import FACT_REFERENCES
 
@@ -515,7 +516,9 @@ def unique_key_check(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFram
     parts = []
     for table, (df, keys) in tables.items():
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", any_null)
+        texts = [k for k in keys if df.schema[k].dataType == StringType()]
+        packed = df.select(*keys).withColumns({k: pack_id(F.col(k)) for k in texts})
+        g = packed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", any_null)
         parts.append(
             g.agg(
                 F.count_if(~F.col("_null") & (F.col("_n") > 1)).alias("duplicate_keys"),

@@ -6,7 +6,7 @@ from helpers import d, raw_rows
 from pyspark.sql import functions as F
 
 from parcelhouse.functions import pack_id, unpack_id
-from parcelhouse.operators import cleaning, facts, scd2
+from parcelhouse.operators import cleaning, facts, reports, scd2
 from parcelhouse.schemas import CUSTOMERS, FACT_REFERENCES
 
 UUID = "00716fe3-858c-4128-b90f-65535bc1fdc4"
@@ -39,3 +39,10 @@ def test_deliveries_stay_in_place_for_dimensions_much_smaller_than_they_are(spar
     dims["package"] = spark.range(30)
     assert facts.small_dimensions(dims, 100) == {dim for dim, _ in FACT_REFERENCES} - {"package"}
     assert facts.small_dimensions(dims, 14) == set()
+
+
+def test_repeated_ids_are_counted_in_packed_form(spark):
+    rows = spark.createDataFrame([(i,) for i in [UUID, UUID, UUID, UUID.upper(), "C-1", "C-1", None]], "delivery_id string")
+    found = reports.unique_key_check({"fact": (rows, ["delivery_id"])})
+    assert [tuple(r) for r in found.collect()] == [("fact", "delivery_id", 2, 3, 1)]
+    assert "unhex" in found._jdf.queryExecution().optimizedPlan().toString()
