@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from parcelhouse.functions import pack_id, ratio
+from parcelhouse.functions import pack_id, ratio, unpack_id
 from parcelhouse.operators.marts import COMPLETED, customer_metrics, preferred_payment
 from parcelhouse.schemas import FACT_REFERENCES
 
@@ -406,8 +406,10 @@ def customer_analytics_by_business_key(fact: DataFrame, dim_customer: DataFrame,
     """Customer analytics over all versions of each customer ID.
 
     Facts are first aggregated per surrogate key, then the per-key partial
-    results are mapped to customer IDs and combined.
+    results are mapped to customer IDs and combined.  IDs stay packed until
+    the end.
     """
+    dim_customer = dim_customer.withColumn("customer_id", pack_id(F.col("customer_id")))
     ids = _key_to_id(dim_customer, "customer", "customer_id")
     per_key = customer_metrics(fact).join(ids, "customer_key", "inner")
     m = per_key.groupBy("customer_id").agg(
@@ -428,7 +430,7 @@ def customer_analytics_by_business_key(fact: DataFrame, dim_customer: DataFrame,
     j = current.join(versions, "customer_id", "left").join(m, "customer_id", "left").join(pref, "customer_id", "left")
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
     return j.select(
-        "customer_id", "customer_name", "province", "customer_type", "loyalty_level", "is_active",
+        unpack_id(F.col("customer_id")).alias("customer_id"), "customer_name", "province", "customer_type", "loyalty_level", "is_active",
         F.col("versions").cast("long"), z("total_deliveries"), z("completed_deliveries"), z("failed_deliveries"),
         F.coalesce(F.col("_spent"), F.lit(0)).cast("decimal(18,2)").alias("total_spent"),
         F.when(F.col("total_deliveries").isNotNull(), ratio(F.col("_spent"), F.col("_priced"), 18, 2)).alias("avg_order_value"),
