@@ -17,6 +17,7 @@ Storage below ``root`` (any Hadoop-compatible path):
   by :meth:`DailyLoad.merge_increments` and :meth:`DailyLoad.bootstrap`; readers
   then skip the dates' folders;
 * ``fact_reloads/as_of=<d>/part=<n>``: facts recovered from earlier rejects;
+* ``retries/as_of=<d>/part=<n>``: what a reload tried again, and what it found;
 * ``rollups/<name>/upto=<d>/reloads=<n>``: the sums behind the marts over all
   facts up to that date and that many reloads; a run adds only what is new;
 * ``quarantine/<entity>/extract_date=<d>``: what staging removed, and why;
@@ -409,7 +410,13 @@ class DailyLoad:
         if rejected is None:
             rejected = facts.rejected_rows(facts.resolve_keys(_no_deliveries(self.spark), self.current_dims(day)))
         max_id = int(stored.agg(F.max("fact_delivery_id")).first()[0] or 0)
-        found = facts.recover(rejected, self.current_dims(day), stored, day, run_ts, max_id)
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            kept = f"{self.root}/retries/as_of={day}/part={part}/{name}"
+            write_table(rows, kept)
+            return self.spark.read.schema(rows.schema).parquet(kept)
+
+        found = facts.recover(rejected, self.current_dims(day), stored, day, run_ts, max_id, store)
         if not found.isEmpty():
             found.withColumn("load_date", F.lit(day)).write.parquet(path)
             found = self.spark.read.parquet(path).drop("load_date")
@@ -468,9 +475,10 @@ class DailyLoad:
         a warehouse over the same dates, if there is one.  A stopped bootstrap
         is repeated: its tables count once ``_commits/bulk`` exists."""
         wh = built or Warehouse(self.spark, self.source_dir, root=f"{self.root}/_bulk", until=until)
+        resolved = wh.resolved()
         for dimension in BY_DIMENSION:
             bucket = _bucket(BY_DIMENSION[dimension], self.buckets)
-            self._dimension_table(dimension).write(until, _in_parts(wh.dimension(dimension), bucket, until), None)
+            self._dimension_table(dimension).write(until, _in_parts(wh.dimension(dimension), bucket, until), None, clustered=True)
         increments = {
             "dim_date": wh.dim_date().withColumn("load_date", F.col("effective_date")),
             "fact_delivery": wh.fact(),
@@ -478,8 +486,9 @@ class DailyLoad:
         }
         for table, rows in increments.items():  # few files, as merge_increments leaves them
             if not rows.isEmpty():
-                write_table(rows, f"{self.root}/merged/{table}/upto={until}", INCREMENT_TABLES[table])
-        self._latest_table().write(until, wh.latest().withColumn(PART, _first_month()), None)
+                # The warehouse has its facts by month already.
+                write_table(rows, f"{self.root}/merged/{table}/upto={until}", INCREMENT_TABLES[table], clustered=True)
+        self._latest_table().write(until, facts.build_latest(resolved).withColumn(PART, _first_month()), None, clustered=True)
         self._commit("bulk", until, 0)
 
     def is_fresh(self) -> bool:

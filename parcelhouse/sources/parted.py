@@ -46,14 +46,17 @@ class PartedTable:
             return None
         return self.spark.read.parquet(*[f"{self.root}/as_of={day}/{PART}={name}" for name, day in sorted(parts.items())])
 
-    def write(self, day: dt.date, rows: DataFrame | None, earlier: dict[str, dt.date] | None) -> dict[str, dt.date]:
+    def write(self, day: dt.date, rows: DataFrame | None, earlier: dict[str, dt.date] | None,
+              clustered: bool = False) -> dict[str, dt.date]:
         """Finish the snapshot of ``day``: the parts in ``rows``, which name
         theirs in the column ``part``, and those of the ``earlier`` snapshot that
-        they don't replace.  Returns the parts written."""
+        they don't replace.  Returns the parts written.  ``clustered`` rows stay
+        in their tasks, which is right for whole tables: a part then has a file
+        from each task, and each task has many rows of it."""
         written = {}
         if rows is not None:
             folder = f"{self.root}/as_of={day}"
-            write_table(rows, folder, (PART,))
+            write_table(rows, folder, (PART,), clustered)
             names = [n.split("=", 1)[1] for n in list_children(self.spark, folder) if n.startswith(f"{PART}=")]
             written = dict.fromkeys(names, day)
         listed = list(((earlier or {}) | written).items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions import pack_id, unpack_id
 from parcelhouse.operators import cleaning, facts, reports, scd2
-from parcelhouse.schemas import CUSTOMERS, FACT_REFERENCES
+from parcelhouse.schemas import CUSTOMERS, DELIVERIES, FACT_REFERENCES
 
 UUID = "00716fe3-858c-4128-b90f-65535bc1fdc4"
 
@@ -46,3 +46,24 @@ def test_repeated_ids_are_counted_in_packed_form(spark):
     found = reports.unique_key_check({"fact": (rows, ["delivery_id"])})
     assert [tuple(r) for r in found.collect()] == [("fact", "delivery_id", 2, 3, 1)]
     assert "unhex" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_reload_keeps_what_it_reads_several_times(spark, tmp_root):
+    day = d("2025-01-01")
+    raw = raw_rows(spark, DELIVERIES, [
+        {"delivery_id": f"d{n}", "delivery_time": "2025-01-01 10:00:00", "extract_date": day, **{key: "x" for _, key in FACT_REFERENCES}}
+        for n in range(4)])
+    dims = {dim: spark.createDataFrame([("x", 7, day, d("9999-12-31"))],
+                                       f"{dim}_id string, {dim}_key long, effective_date date, expiry_date date") for dim, _ in FACT_REFERENCES}
+    late = dims | {"customer": dims["customer"].where("customer_id = 'y'")}
+    rejected = facts.rejected_rows(facts.resolve_keys(cleaning.stage(raw, DELIVERIES), late))
+    stored, kept = spark.createDataFrame([("d1",)], "delivery_id string"), {}
+
+    def store(name, rows):
+        rows.write.parquet(f"{tmp_root}/{name}")
+        kept[name] = spark.read.parquet(f"{tmp_root}/{name}")
+        return kept[name]
+
+    found = facts.recover(rejected, dims, stored, day, None, 10, store)
+    assert sorted((r.fact_delivery_id, r.delivery_id, r.customer_key) for r in found.collect()) == [(11, "d0", 7), (12, "d2", 7), (13, "d3", 7)]
+    assert {name: rows.count() for name, rows in kept.items()} == {"waiting": 3, "found": 3}
