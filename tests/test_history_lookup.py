@@ -26,7 +26,8 @@ def _deliveries(spark, rows):
         for i, n, package, driver in rows]), DELIVERIES))
 
 
-def test_marked_history_gives_the_same_fact_and_latest_states(spark):
+def test_marked_history_gives_the_same_fact_and_latest_states(spark, monkeypatch):
+    monkeypatch.setattr(facts, "FEW_ROWS", 0)
     rows = [("a", 0, "late", "x"), ("a", 1, "late", "x"), ("a", 2, "late", "x"), ("b", 0, "p1", "x"), ("b", 2, "p1", "none"),
             ("c", 1, "none", "x"), ("d", None, "p1", "x"), ("e", 2, None, None)]
     rows += [(f"f{n}", n % 3, f"p{n}", "x") for n in range(12)]
@@ -42,3 +43,15 @@ def test_marked_history_gives_the_same_fact_and_latest_states(spark):
     marks = {(r.delivery_id, r.first_loaded, r.last_loaded) for r in marked.collect() if r.delivery_id in "abc"}
     assert marks == {("a", DAYS[1], DAYS[2]), ("b", DAYS[0], DAYS[0]), ("c", None, None)}
     assert {r.driver_id for r in packed.where(facts.all_resolved(packed)).select(unpack_id(packed.driver_id).alias("driver_id")).collect()} == {None}
+
+
+def test_a_small_day_does_not_shuffle_stored_tables(spark, tmp_root):
+    _dims(spark, [(f"p{n}", n, DAYS[0], END) for n in range(2000)])["package"].write.parquet(f"{tmp_root}/package")
+    dims = _dims(spark, []) | {"package": spark.read.parquet(f"{tmp_root}/package")}
+    staged = _deliveries(spark, [("a", 1, "p5", "x"), ("b", 1, "p6", "x"), ("c", 1, "none", "x")])
+    resolved = facts.resolve_keys(staged, dims)
+    assert sorted((r.delivery_id, r.package_key) for r in resolved.collect()) == [("a", 5), ("b", 6), ("c", None)]
+    stored = spark.createDataFrame([("a",), ("z",)], "delivery_id string")
+    new = facts.not_stored(resolved, stored)
+    assert {r.delivery_id for r in new.collect()} == {"b", "c"}
+    assert "SortMergeJoin" not in new._jdf.queryExecution().executedPlan().toString()
